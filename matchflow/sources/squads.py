@@ -56,3 +56,6 @@ def load_squads(squad_players: DataFrame, keep_crawled_at: bool = False) -> Data
     if keep_crawled_at:
         cols.append("crawled_at")
     return latest.select(*cols)
+
+# The stored squads table as returned by :func:`load_squads`.
+LOAD_SQUADS_SQL = f"SELECT * EXCLUDE (crawled_at) FROM ({SQUADS_SQL})"

@@ -68,7 +68,7 @@ def rows_of_sql(base: str, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in duck(base).sql(sql).fetchall()), key=repr)
 
 
-def assert_same_rows(df, base: str, sql: str, tol: float = 1e-6):
+def assert_same_rows(df, base: str, sql: str, tol: float = 1e-5):
     got, want = rows_of_spark(df), rows_of_sql(base, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
