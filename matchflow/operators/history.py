@@ -17,7 +17,7 @@ from matchflow.operators.team_rows import team_match_rows
 from matchflow.schemas import MATCH_KEY
 
 TEAM_PARTITION = ["league", "season", "team"]
-HISTORY_ORDER = [F.col("match_date"), F.col("rk"), F.col("home_team"), F.col("away_team")]
+HISTORY_ORDER = ["match_date", "rk", "home_team", "away_team"]
 
 # Per-team history columns produced by :func:`team_history`, per side.
 HISTORY_COLUMNS = ["points_last_5", "goals_scored_last_5", "goals_conceded_last_5",

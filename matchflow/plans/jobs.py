@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, history, odds,
                                  profiling, results, standings, team_rows)
+from matchflow.operators import coverage
 from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs
 from matchflow.schemas import MATCH_RECORDS
 from matchflow.session import scratch_path
 from matchflow.sources import matches as match_source
 from matchflow.sources import predictions as prediction_source
+from matchflow.sources.pages import extract as pages
 from matchflow.sources.squads import load_squads as load_squads_op
 from matchflow.sources.tables import read_table
 
@@ -237,3 +239,41 @@ def match_features(spark: SparkSession, base: str) -> DataFrame:
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
     """The 36 features and the label of every match where all are present."""
     return features.build_training_rows(inputs.matches(spark, base), _lookup(spark, base))
+
+
+# --- fetched pages -----------------------------------------------------------
+
+
+def _on_pages(fn):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return fn(inputs.web_pages(spark, base))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+extract_match_list = _on_pages(pages.extract_match_list)
+extract_match_stats = _on_pages(pages.extract_match_stats)
+extract_lineups = _on_pages(pages.extract_lineups)
+extract_results = _on_pages(pages.extract_results)
+extract_fixtures = _on_pages(pages.extract_fixtures)
+extract_standings = _on_pages(pages.extract_standings)
+extract_players = _on_pages(pages.extract_players)
+extract_team_values = _on_pages(pages.extract_team_values)
+extract_team_links = _on_pages(pages.extract_team_links)
+crawl_matches_from_pages = _on_pages(pages.crawl_matches_from_pages)
+
+
+def team_means(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.team_means(pages.extract_standings(inputs.web_pages(spark, base)))
+
+
+def standings_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    published = pages.extract_standings(inputs.web_pages(spark, base), with_fetch=True)
+    return coverage.standings_reconciliation(published, inputs.matches(spark, base))
+
+
+def season_coverage_gaps(spark: SparkSession, base: str, last_season: int = 2024) -> DataFrame:
+    return coverage.season_coverage_gaps(
+        inputs.league_catalog(spark, base), read_table(spark, base, "match_records"),
+        read_table(spark, base, "squad_players"), inputs.web_pages(spark, base), last_season)
