@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, history, odds,
                                  profiling, results, standings, team_rows)
 from matchflow.operators import coverage
+from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs
 from matchflow.schemas import MATCH_RECORDS
@@ -277,3 +278,47 @@ def season_coverage_gaps(spark: SparkSession, base: str, last_season: int = 2024
     return coverage.season_coverage_gaps(
         inputs.league_catalog(spark, base), read_table(spark, base, "match_records"),
         read_table(spark, base, "squad_players"), inputs.web_pages(spark, base), last_season)
+
+
+# --- training sets ------------------------------------------------------------
+
+
+def season_split(spark: SparkSession, base: str) -> DataFrame:
+    return splits.season_split(inputs.matches(spark, base))
+
+
+def split_info(spark: SparkSession, base: str) -> DataFrame:
+    return splits.split_info(splits.season_split(inputs.matches(spark, base)))
+
+
+def class_weights(spark: SparkSession, base: str) -> DataFrame:
+    return splits.class_weights(splits.season_split(inputs.matches(spark, base)))
+
+
+def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    return splits.stratified_split(inputs.matches(spark, base), seed)
+
+
+def _latest_played_season(matches: DataFrame) -> str | None:
+    row = (matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+           .agg(F.max("season").alias("s")).first())
+    return row["s"] if row else None
+
+
+def history_holdout(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Hold out the latest season with played matches against all earlier ones."""
+    matches = inputs.matches(spark, base)
+    return splits.history_holdout(matches, _latest_played_season(matches), seed)
+
+
+def team_sequences(spark: SparkSession, base: str) -> DataFrame:
+    matches = inputs.matches(spark, base)
+    return splits.team_sequences(features.match_features(matches), splits.season_split(matches))
+
+
+def league_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Split sizes and each stored model's test-season accuracy and F1 per league."""
+    matches = inputs.matches(spark, base)
+    split = splits.season_split(matches)
+    scored = evaluation.scored_rows(inputs.predictions(spark, base), matches)
+    return evaluation.league_summary(scored, split, splits.split_info(split))
