@@ -17,7 +17,7 @@ from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, hist
 from matchflow.operators import coverage
 from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
-from matchflow.plans import features, inputs
+from matchflow.plans import features, inputs, preprocess
 from matchflow.schemas import MATCH_RECORDS
 from matchflow.session import scratch_path
 from matchflow.sources import matches as match_source
@@ -25,6 +25,7 @@ from matchflow.sources import predictions as prediction_source
 from matchflow.sources.pages import extract as pages
 from matchflow.sources.squads import load_squads as load_squads_op
 from matchflow.sources.tables import read_table
+from matchflow.streaming import snapshots
 
 # --- loading and storing ------------------------------------------------------
 
@@ -322,3 +323,54 @@ def league_summary(spark: SparkSession, base: str) -> DataFrame:
     split = splits.season_split(matches)
     scored = evaluation.scored_rows(inputs.predictions(spark, base), matches)
     return evaluation.league_summary(scored, split, splits.split_info(split))
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def refresh_match_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the match crawls into the latest-crawl match table (restartable)."""
+    root = scratch_path(spark, "match_refresh")
+    table = snapshots.refresh_matches(spark, base, f"{root}/table", f"{root}/checkpoint",
+                                      f"{root}/staging", pattern="match_records.parquet")
+    return table.select("match_date", "home_team", "away_team", "season", "league", "home_score",
+                        "away_score", "round", "crawled_at")
+
+
+def stream_prediction_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the prediction writes into the current predictions table (restartable)."""
+    root = scratch_path(spark, "prediction_stream")
+    table = snapshots.upsert_predictions_stream(
+        spark, base, f"{root}/table", f"{root}/checkpoint", f"{root}/staging",
+        pattern="prediction_writes.parquet")
+    return table.select("match_date", "home_team", "away_team", "prediction_model",
+                        "home_win_prob", "draw_prob", "away_win_prob", "season",
+                        "prediction_timestamp")
+
+
+def stream_league_table(spark: SparkSession, base: str) -> DataFrame:
+    """Live league tables maintained from the streamed match crawls."""
+    root = scratch_path(spark, "live_tables")
+    return snapshots.live_league_tables(spark, base, f"{root}/matches", f"{root}/tables",
+                                        f"{root}/checkpoint", f"{root}/staging",
+                                        pattern="match_records.parquet")
+
+
+# --- cleaning pipeline and export ----------------------------------------------
+
+
+def preprocess_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned match table, stored as Parquet with a CSV copy, read back."""
+    cleaned = preprocess.preprocess_matches(inputs.matches(spark, base))
+    root = scratch_path(spark, "matches_preprocessed")
+    match_source.store_matches(cleaned, f"{root}/table")
+    stored = spark.read.parquet(f"{root}/table").select(*cleaned.columns)
+    preprocess.write_match_csv(preprocess.export_rows(stored), f"{root}/csv")
+    return stored
+
+
+def export_match_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write the match table as crawler-layout CSV folders and return what was written."""
+    path = scratch_path(spark, "match_csv")
+    preprocess.write_match_csv(preprocess.export_rows(inputs.matches(spark, base)), path)
+    return preprocess.read_match_csv(spark, path)
