@@ -127,20 +127,23 @@ STEP_FEATURES = [f"{side}_{name}" for name in (
 
 
 def team_sequences(featured: DataFrame, split: DataFrame | None = None, length: int = 5) -> DataFrame:
-    """Sliding windows of each team's previous ``length`` matches across seasons.
+    """Sliding windows of each team's previous ``length`` played matches, across seasons.
 
     Steps are the 22 step features standardised (population deviation,
     fitted on training rows when a split is given) plus the team's home
-    flag; the target is the current match's result from the team's view.
-    A team's history is one window partition, bounded by its fixtures.
+    flag; the target is the match's result from the team's view (NULL for
+    an unplayed match, which can still be scored).  The window ending at
+    each played match is built over played rows only and carried forward,
+    so an unplayed match takes no slot.  A team's history is one window
+    partition, bounded by its fixtures.
     """
-    rows = featured.where(F.col("match_result").isNotNull())
-    fit_rows = rows
+    played_rows = featured.where(F.col("match_result").isNotNull())
+    fit_rows = played_rows
     if split is not None:
-        fit_rows = rows.join(split.where(F.col("split") == "train").select(*MATCH_KEY), MATCH_KEY)
+        fit_rows = played_rows.join(split.where(F.col("split") == "train").select(*MATCH_KEY), MATCH_KEY)
     stats = fit_rows.agg(*[F.avg(c).alias(f"m_{c}") for c in STEP_FEATURES],
                          *[F.stddev_pop(c).alias(f"s_{c}") for c in STEP_FEATURES])
-    scaled = rows.crossJoin(F.broadcast(stats)).select(
+    scaled = featured.crossJoin(F.broadcast(stats)).select(
         *MATCH_KEY, "league", "match_result",
         *[((F.coalesce(F.col(c).cast("double"), F.col(f"m_{c}")) - F.col(f"m_{c}"))
            / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(1.0)).alias(c)
@@ -151,9 +154,15 @@ def team_sequences(featured: DataFrame, split: DataFrame | None = None, length:
                  F.col("match_result").alias("target"), step.alias("step")),
         F.struct(F.col("away_team").alias("team"), F.lit(0.0).alias("is_home"),
                  (2 - F.col("match_result")).alias("target"), step.alias("step")))))
-    per_team = per_team.withColumn("step", F.concat("step", F.array("is_home")))
-    history = Window.partitionBy("team").orderBy("match_date", "season", "home_team").rowsBetween(-length, -1)
-    seq = per_team.withColumn("sequence", F.collect_list("step").over(history))
+    per_team = (per_team.withColumn("step", F.concat("step", F.array("is_home")))
+                .withColumn("played", F.col("target").isNotNull())
+                .repartition("team"))
+    order = ["match_date", "season", "home_team", "away_team"]
+    ending_here = F.collect_list("step").over(
+        Window.partitionBy("team", "played").orderBy(*order).rowsBetween(-(length - 1), 0))
+    windows = per_team.withColumn("_w", F.when(F.col("played"), ending_here))
+    seq = windows.withColumn("sequence", F.last("_w", ignorenulls=True).over(
+        Window.partitionBy("team").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
     return (seq.where(F.size("sequence") == length)
             .select(*MATCH_KEY, "league", "team", "is_home", "sequence",
                     F.col("target").cast("int").alias("target")))

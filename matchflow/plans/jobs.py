@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, history, odds,
                                  profiling, results, standings, team_rows)
-from matchflow.operators import coverage
+from matchflow.operators import coverage, models
 from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
-from matchflow.plans import features, inputs, preprocess
+from matchflow.plans import features, inputs, preprocess, training
 from matchflow.schemas import MATCH_RECORDS
 from matchflow.session import scratch_path
 from matchflow.sources import matches as match_source
@@ -374,3 +374,103 @@ def export_match_csv(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_path(spark, "match_csv")
     preprocess.write_match_csv(preprocess.export_rows(inputs.matches(spark, base)), path)
     return preprocess.read_match_csv(spark, path)
+
+
+# --- models -------------------------------------------------------------------
+
+
+def _model_inputs(spark: SparkSession, base: str) -> training.ModelInputs:
+    return training.ModelInputs(inputs.matches(spark, base), _lookup(spark, base))
+
+
+def train_boosted(spark: SparkSession, base: str) -> DataFrame:
+    """Per-league boosted trees; test-season probabilities; models saved for reuse."""
+    store = scratch_path(spark, "models")
+    out, _ = training.train_boosted(_model_inputs(spark, base), store=store)
+    return out
+
+
+def learning_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Per-round training and validation loss of each league's boosted model."""
+    data = _model_inputs(spark, base)
+    _, fitted = training.train_boosted(data)
+    return models.learning_curves(fitted, data.rows)
+
+
+def train_sequence(spark: SparkSession, base: str) -> DataFrame:
+    """Per-league sequence classifier; team-view probabilities of the test-season windows."""
+    out, _ = training.train_sequence(_model_inputs(spark, base),
+                                     store=scratch_path(spark, "models"))
+    return out
+
+
+def score_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Both models' predictions for test-season and upcoming matches, upserted into the store."""
+    data = _model_inputs(spark, base)
+    _, boosted = training.train_boosted(data)
+    _, sequence = training.train_sequence(data)
+    scored = training.score_matches(data, boosted, sequence)
+    root = scratch_path(spark, "predictions")
+    writes = training.as_prediction_writes(scored, data.matches, training.session_now(spark))
+    prediction_source.write_snapshot(spark, prediction_source.upsert(None, writes), root)
+    return scored
+
+
+def grid_search(spark: SparkSession, base: str, rounds: int = 100, force: bool = False) -> DataFrame:
+    """Cross-validated accuracy of all 243 candidates per league; best parameters saved."""
+    data = _model_inputs(spark, base)
+    search = models.grid_search(data.rows, data.leagues(), rounds=rounds)
+    models.save_params(spark, models.best_params(search), scratch_path(spark, "best_params"))
+    return search
+
+
+def param_effects(spark: SparkSession, base: str) -> DataFrame:
+    return models.param_effects(grid_search(spark, base))
+
+
+def model_store(spark: SparkSession, base: str) -> DataFrame:
+    """Save each league's models, scaler, metrics and parameters; reload and check them."""
+    data = _model_inputs(spark, base)
+    root = scratch_path(spark, "model_store")
+    version = training.session_now(spark).strftime("%Y%m%d%H%M%S")
+    params = models.BoostParams()
+    test, boosted = training.train_boosted(data, params)
+    records = []
+    for league, model in boosted.items():
+        path = f"{root}/{league}/xgboost/v{version}"
+        model.save(path)
+        reloaded = models.ThreeClassBoosted.load(path)
+        rows = data.rows.where((F.col("league") == league) & (F.col("split") == "test"))
+        a = model.transform(rows).select(*MATCH_KEY, F.col("home_win_prob").alias("a"))
+        b = reloaded.transform(rows).select(*MATCH_KEY, F.col("home_win_prob").alias("b"))
+        diff = a.join(b, MATCH_KEY).agg(F.count(F.lit(1)).alias("n"),
+                                        F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
+        records.append((league, "xgboost", version, path, int(diff["n"]),
+                        diff["n"] > 0 and (diff["d"] or 0.0) == 0.0))
+    training.scaler_table(data).write.mode("overwrite").json(f"{root}/scaler/v{version}")
+    models.save_params(spark, {lg: params for lg in boosted}, f"{root}/params/v{version}")
+    scored = test.select("prediction_model" if "prediction_model" in test.columns else
+                         F.lit("xgboost").alias("prediction_model"), "league", "season",
+                         *MATCH_KEY[:3], F.col("label").alias("actual"), "predicted_result",
+                         F.col("home_win_prob").alias("p_home"), F.col("draw_prob").alias("p_draw"),
+                         F.col("away_win_prob").alias("p_away")).withColumnRenamed(
+        "predicted_result", "predicted")
+    evaluation.summary_metrics(scored).write.mode("overwrite").json(f"{root}/metrics/v{version}")
+    return spark.createDataFrame(records, "league string, model_type string, version string, "
+                                          "path string, rows_scored bigint, reload_equal boolean")
+
+
+def train_league_models(spark: SparkSession, base: str) -> DataFrame:
+    """Split, fit both models, score, store predictions and metrics; return the league summary."""
+    data = _model_inputs(spark, base)
+    root = scratch_path(spark, "league_models")
+    _, boosted = training.train_boosted(data, store=f"{root}/models")
+    _, sequence = training.train_sequence(data, store=f"{root}/models")
+    scored = training.score_matches(data, boosted, sequence)
+    writes = training.as_prediction_writes(scored, data.matches, training.session_now(spark))
+    path = prediction_source.write_snapshot(spark, prediction_source.upsert(None, writes),
+                                            f"{root}/predictions")
+    stored = spark.read.parquet(path).select(*prediction_source.PREDICTION_COLUMNS)
+    graded = evaluation.scored_rows(stored, data.matches)
+    evaluation.summary_metrics(graded).write.mode("overwrite").parquet(f"{root}/metrics")
+    return evaluation.league_summary(graded, data.split, splits.split_info(data.split))
