@@ -264,3 +264,26 @@ STAT_CORRELATIONS_SQL = _corr_sql()
 MISSING_RATIOS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_ratio "
     f"FROM match_records" for c in MATCH_COLUMNS) + ") WHERE missing_ratio > 0"
+
+
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """Per league and season: played matches, outcome shares and mean goals per side."""
+    lab = match_label()
+    return (matches.where(played()).groupBy("league", "season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg((lab == 2).cast("double")).alias("home_win_share"),
+        F.avg((lab == 1).cast("double")).alias("draw_share"),
+        F.avg((lab == 0).cast("double")).alias("away_win_share"),
+        F.avg("home_score").alias("home_goals_avg"),
+        F.avg("away_score").alias("away_goals_avg")))
+
+
+HOME_ADVANTAGE_SQL = f"""
+WITH m AS ({MATCHES_SQL})
+SELECT league, season, count(*) AS matches,
+       avg(CASE WHEN home_score > away_score THEN 1.0 ELSE 0.0 END)::DOUBLE AS home_win_share,
+       avg(CASE WHEN home_score = away_score THEN 1.0 ELSE 0.0 END)::DOUBLE AS draw_share,
+       avg(CASE WHEN home_score < away_score THEN 1.0 ELSE 0.0 END)::DOUBLE AS away_win_share,
+       avg(home_score)::DOUBLE AS home_goals_avg, avg(away_score)::DOUBLE AS away_goals_avg
+FROM m WHERE home_score IS NOT NULL AND away_score IS NOT NULL GROUP BY league, season
+"""

@@ -37,8 +37,8 @@ def match_features(matches: DataFrame, recent: int = 5) -> DataFrame:
     partitions, each joined back on the match key.  Draw rates are kept as
     extra columns beside the model features.
     """
-    base = matches.select(*MATCH_COLUMNS, match_label().alias("match_result"),
-                          *season_phase_flags())
+    present = [c for c in MATCH_COLUMNS if c in matches.columns]
+    base = matches.select(*present, match_label().alias("match_result"), *season_phase_flags())
     st = prematch_standings(matches)
     st = st.select(*MATCH_KEY, *[F.col(c).cast("double").alias(c) for c in _AS_DOUBLE])
     hist = match_history(matches, recent).withColumnsRenamed(

@@ -61,39 +61,40 @@ def upsert_predictions(spark: SparkSession, base: str) -> DataFrame:
 # --- match table operators -------------------------------------------------
 
 
-def _on_matches(fn):
+def _on_matches(fn, columns: list[str] | None = None):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        return fn(inputs.matches(spark, base))
+        return fn(inputs.matches(spark, base, columns))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-team_match_rows = _on_matches(team_rows.team_match_rows)
-league_teams = _on_matches(team_rows.league_teams)
-match_outcomes = _on_matches(team_rows.match_outcomes)
-season_phases = _on_matches(team_rows.season_phases)
-league_table = _on_matches(standings.league_table)
-prematch_standings = _on_matches(standings.prematch_standings)
-form_strings = _on_matches(standings.form_strings)
-recent_form = _on_matches(history.recent_form)
-venue_win_rates = _on_matches(history.venue_win_rates)
-win_loss_streaks = _on_matches(history.win_loss_streaks)
-style_averages = _on_matches(history.style_averages)
-draw_rates = _on_matches(history.draw_rates)
-head_to_head = _on_matches(h2h.head_to_head)
-interpolate_rounds = _on_matches(cleaning.interpolate_rounds)
-impute_team_stats = _on_matches(cleaning.impute_team_stats)
-clip_outliers = _on_matches(cleaning.clip_outliers)
-integerize_stats = _on_matches(cleaning.integerize_stats)
-robust_scale = _on_matches(cleaning.robust_scale)
-standard_scale = _on_matches(cleaning.standard_scale)
-label_distribution = _on_matches(profiling.label_distribution)
-results_by_season = _on_matches(profiling.results_by_season)
-stat_histograms = _on_matches(profiling.stat_histograms)
-stat_density = _on_matches(profiling.stat_density)
-stat_correlations = _on_matches(profiling.stat_correlations)
-approx_stat_quartiles = _on_matches(profiling.approx_stat_quartiles)
+team_match_rows = _on_matches(team_rows.team_match_rows, inputs.HISTORY)
+league_teams = _on_matches(team_rows.league_teams, ["league"])
+match_outcomes = _on_matches(team_rows.match_outcomes, inputs.RESULTS)
+season_phases = _on_matches(team_rows.season_phases, inputs.RESULTS)
+league_table = _on_matches(standings.league_table, inputs.RESULTS)
+prematch_standings = _on_matches(standings.prematch_standings, inputs.RESULTS)
+form_strings = _on_matches(standings.form_strings, inputs.RESULTS)
+recent_form = _on_matches(history.recent_form, inputs.HISTORY)
+venue_win_rates = _on_matches(history.venue_win_rates, inputs.HISTORY)
+win_loss_streaks = _on_matches(history.win_loss_streaks, inputs.HISTORY)
+style_averages = _on_matches(history.style_averages, inputs.HISTORY)
+draw_rates = _on_matches(history.draw_rates, inputs.HISTORY)
+head_to_head = _on_matches(h2h.head_to_head, inputs.RESULTS)
+interpolate_rounds = _on_matches(cleaning.interpolate_rounds, inputs.RESULTS)
+impute_team_stats = _on_matches(cleaning.impute_team_stats, inputs.STATS)
+clip_outliers = _on_matches(cleaning.clip_outliers, inputs.STATS)
+integerize_stats = _on_matches(cleaning.integerize_stats, inputs.STATS)
+robust_scale = _on_matches(cleaning.robust_scale, inputs.STATS)
+standard_scale = _on_matches(cleaning.standard_scale, inputs.STATS)
+label_distribution = _on_matches(profiling.label_distribution, inputs.RESULTS)
+results_by_season = _on_matches(profiling.results_by_season, inputs.RESULTS)
+stat_histograms = _on_matches(profiling.stat_histograms, inputs.STATS)
+stat_density = _on_matches(profiling.stat_density, inputs.STATS)
+stat_correlations = _on_matches(profiling.stat_correlations, inputs.STATS)
+approx_stat_quartiles = _on_matches(profiling.approx_stat_quartiles, inputs.STATS)
+home_advantage = _on_matches(profiling.home_advantage, inputs.RESULTS)
 
 
 def missing_ratios(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +114,8 @@ def format_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def _on_scored(fn):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        scored = evaluation.scored_rows(inputs.predictions(spark, base), inputs.matches(spark, base))
+        scored = evaluation.scored_rows(inputs.predictions(spark, base),
+                                        inputs.matches(spark, base, inputs.RESULTS))
         return fn(scored)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -130,7 +132,8 @@ compare_models = _on_scored(evaluation.compare_models)
 
 
 def _slices(spark: SparkSession, base: str) -> DataFrame:
-    return odds.slice_matches(inputs.predictions(spark, base), inputs.matches(spark, base))
+    return odds.slice_matches(inputs.predictions(spark, base),
+                              inputs.matches(spark, base, inputs.RESULTS))
 
 
 def season_progress(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +197,7 @@ def search_matches(spark: SparkSession, base: str) -> DataFrame:
 def upcoming_matches(spark: SparkSession, base: str) -> DataFrame:
     """The week of predictions starting at the first match that is not played yet."""
     preds = inputs.predictions(spark, base)
-    sm = odds.slice_matches(preds, inputs.matches(spark, base))
+    sm = odds.slice_matches(preds, inputs.matches(spark, base, inputs.RESULTS))
     first = sm.where(~F.col("is_played")).agg(F.min("match_date").alias("d")).first()["d"]
     as_of = first - dt.timedelta(days=1) if first else dt.date.today()
     return results.upcoming_matches(preds, as_of, 7)
@@ -204,12 +207,12 @@ def upcoming_matches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lineup_players(spark: SparkSession, base: str) -> DataFrame:
-    return squad_ops.lineup_players(inputs.matches(spark, base))
+    return squad_ops.lineup_players(inputs.matches(spark, base, inputs.LINEUPS))
 
 
 def clean_player_names(spark: SparkSession, base: str) -> DataFrame:
     return squad_ops.clean_player_names(read_table(spark, base, "squad_players"),
-                                        inputs.matches(spark, base))
+                                        inputs.matches(spark, base, inputs.LINEUPS))
 
 
 def _lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -240,7 +243,8 @@ def match_features(spark: SparkSession, base: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
     """The 36 features and the label of every match where all are present."""
-    return features.build_training_rows(inputs.matches(spark, base), _lookup(spark, base))
+    matches = inputs.matches(spark, base, inputs.HISTORY + inputs.LINEUPS)
+    return features.build_training_rows(matches, _lookup(spark, base))
 
 
 # --- fetched pages -----------------------------------------------------------
@@ -272,7 +276,7 @@ def team_means(spark: SparkSession, base: str) -> DataFrame:
 
 def standings_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     published = pages.extract_standings(inputs.web_pages(spark, base), with_fetch=True)
-    return coverage.standings_reconciliation(published, inputs.matches(spark, base))
+    return coverage.standings_reconciliation(published, inputs.matches(spark, base, inputs.RESULTS))
 
 
 def season_coverage_gaps(spark: SparkSession, base: str, last_season: int = 2024) -> DataFrame:
@@ -285,19 +289,19 @@ def season_coverage_gaps(spark: SparkSession, base: str, last_season: int = 2024
 
 
 def season_split(spark: SparkSession, base: str) -> DataFrame:
-    return splits.season_split(inputs.matches(spark, base))
+    return splits.season_split(inputs.matches(spark, base, inputs.RESULTS))
 
 
 def split_info(spark: SparkSession, base: str) -> DataFrame:
-    return splits.split_info(splits.season_split(inputs.matches(spark, base)))
+    return splits.split_info(splits.season_split(inputs.matches(spark, base, inputs.RESULTS)))
 
 
 def class_weights(spark: SparkSession, base: str) -> DataFrame:
-    return splits.class_weights(splits.season_split(inputs.matches(spark, base)))
+    return splits.class_weights(splits.season_split(inputs.matches(spark, base, inputs.RESULTS)))
 
 
 def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    return splits.stratified_split(inputs.matches(spark, base), seed)
+    return splits.stratified_split(inputs.matches(spark, base, inputs.RESULTS), seed)
 
 
 def _latest_played_season(matches: DataFrame) -> str | None:
@@ -308,18 +312,18 @@ def _latest_played_season(matches: DataFrame) -> str | None:
 
 def history_holdout(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Hold out the latest season with played matches against all earlier ones."""
-    matches = inputs.matches(spark, base)
+    matches = inputs.matches(spark, base, inputs.RESULTS)
     return splits.history_holdout(matches, _latest_played_season(matches), seed)
 
 
 def team_sequences(spark: SparkSession, base: str) -> DataFrame:
-    matches = inputs.matches(spark, base)
+    matches = inputs.matches(spark, base, inputs.HISTORY)
     return splits.team_sequences(features.match_features(matches), splits.season_split(matches))
 
 
 def league_summary(spark: SparkSession, base: str) -> DataFrame:
     """Split sizes and each stored model's test-season accuracy and F1 per league."""
-    matches = inputs.matches(spark, base)
+    matches = inputs.matches(spark, base, inputs.RESULTS)
     split = splits.season_split(matches)
     scored = evaluation.scored_rows(inputs.predictions(spark, base), matches)
     return evaluation.league_summary(scored, split, splits.split_info(split))
@@ -380,7 +384,8 @@ def export_match_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, base: str) -> training.ModelInputs:
-    return training.ModelInputs(inputs.matches(spark, base), _lookup(spark, base))
+    columns = inputs.HISTORY + inputs.LINEUPS + ["venue"]
+    return training.ModelInputs(inputs.matches(spark, base, columns), _lookup(spark, base))
 
 
 def train_boosted(spark: SparkSession, base: str) -> DataFrame:

@@ -31,9 +31,13 @@ def load_matches(match_records: DataFrame) -> DataFrame:
     Rows without a date or a team are dropped (see :func:`rejected_matches`);
     for each match the row with the greatest ``crawled_at`` wins.  Nothing
     else is cleaned: NULL scores, spikes and negative stats pass through.
+    ``match_records`` may carry a subset of the columns (key and
+    ``crawled_at`` required): rows tied on key and crawl time are identical,
+    so pruning columns first does not change which values win.
     """
     valid = match_records.where(has_match_key(match_records))
-    return latest_per_key(valid, MATCH_KEY, ["crawled_at"]).select(*MATCH_COLUMNS)
+    cols = [c for c in MATCH_COLUMNS if c in valid.columns]
+    return latest_per_key(valid, MATCH_KEY, ["crawled_at"]).select(*cols)
 
 
 def rejected_matches(match_records: DataFrame) -> DataFrame:
