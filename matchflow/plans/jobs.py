@@ -146,7 +146,7 @@ def expected_final_points(spark: SparkSession, base: str) -> DataFrame:
 
 def season_scenarios(spark: SparkSession, base: str, n_trials: int = 1000) -> DataFrame:
     """Final points per trial of every team still playing (1,000 trials listed)."""
-    return odds.scenario_final_points(_slices(spark, base), n_trials)
+    return odds.season_scenarios(_slices(spark, base), n_trials)
 
 
 def store_championship_odds(spark: SparkSession, table: DataFrame, path: str) -> None:
