@@ -37,6 +37,9 @@ def match_features(matches: DataFrame, recent: int = 5) -> DataFrame:
     partitions, each joined back on the match key.  Draw rates are kept as
     extra columns beside the model features.
     """
+    # Four branches read the match table; checkpointing it once (in the shared
+    # checkpoint folder) saves re-reading and re-deduplicating the crawl.
+    matches = matches.checkpoint(eager=False)
     present = [c for c in MATCH_COLUMNS if c in matches.columns]
     base = matches.select(*present, match_label().alias("match_result"), *season_phase_flags())
     st = prematch_standings(matches)
