@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.columns import percent_text
+from matchflow.functions.columns import percent_text, predicted_label
 from matchflow.session import checkpoint_root
 from matchflow.sources.predictions import PREDICTIONS_SQL
 
@@ -127,7 +127,6 @@ def number_rows(df: DataFrame, order: list[F.Column], name: str = "position") ->
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     offsets = counts.select(
         "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -178,7 +177,6 @@ def upcoming_matches(preds: DataFrame, as_of: dt.date, days: int = 7, league: st
 
 def format_predictions(preds: DataFrame) -> DataFrame:
     """Predicted label and percentage texts of every current prediction."""
-    from matchflow.functions.columns import predicted_label
     return preds.select("match_date", "home_team", "away_team", "prediction_model",
                         predicted_label().alias("predicted_result"),
                         percent_text("home_win_prob").alias("home_win_pct"),
@@ -214,3 +212,14 @@ SELECT match_date, home_team, away_team, prediction_model,
        CASE WHEN isnan(a) THEN NULL ELSE printf('%.1f', a * 100) || '%' END AS away_win_pct
 FROM v
 """
+
+# All current predictions of the first league key, numbered in round order.
+SEARCH_MATCHES_SQL = f"""
+WITH p AS ({PREDICTIONS_SQL}),
+l AS (SELECT min(league) AS league FROM p)
+SELECT row_number() OVER (ORDER BY round ASC NULLS LAST, match_date, home_team, away_team,
+                                   prediction_model)::INT AS position,
+       round, match_date, home_team, away_team, prediction_model, home_win_prob, draw_prob,
+       away_win_prob
+FROM p WHERE league = (SELECT league FROM l)
+"""

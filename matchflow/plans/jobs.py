@@ -454,8 +454,7 @@ def model_store(spark: SparkSession, base: str) -> DataFrame:
                         diff["n"] > 0 and (diff["d"] or 0.0) == 0.0))
     training.scaler_table(data).write.mode("overwrite").json(f"{root}/scaler/v{version}")
     models.save_params(spark, {lg: params for lg in boosted}, f"{root}/params/v{version}")
-    scored = test.select("prediction_model" if "prediction_model" in test.columns else
-                         F.lit("xgboost").alias("prediction_model"), "league", "season",
+    scored = test.select(F.lit("xgboost").alias("prediction_model"), "league", "season",
                          *MATCH_KEY[:3], F.col("label").alias("actual"), "predicted_result",
                          F.col("home_win_prob").alias("p_home"), F.col("draw_prob").alias("p_draw"),
                          F.col("away_win_prob").alias("p_away")).withColumnRenamed(
