@@ -20,6 +20,7 @@ from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs, preprocess, training
 from matchflow.schemas import MATCH_RECORDS
 from matchflow.session import scratch_path
+from matchflow.sources import match_csv
 from matchflow.sources import matches as match_source
 from matchflow.sources import predictions as prediction_source
 from matchflow.sources.pages import extract as pages
@@ -478,3 +479,11 @@ def train_league_models(spark: SparkSession, base: str) -> DataFrame:
     graded = evaluation.scored_rows(stored, data.matches)
     evaluation.summary_metrics(graded).write.mode("overwrite").parquet(f"{root}/metrics")
     return evaluation.league_summary(graded, data.split, splits.split_info(data.split))
+
+
+def load_match_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Round trip through the crawler's CSV layout: export the match table, load it back typed."""
+    path = scratch_path(spark, "match_csv_in")
+    rows = preprocess.export_rows(inputs.matches(spark, base))
+    preprocess.write_match_csv(rows.withColumnRenamed("away_shots", "sway_shots"), path)
+    return match_csv.load_match_csv(spark, path)
