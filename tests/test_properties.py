@@ -215,7 +215,8 @@ def test_standard_scale_has_zero_mean(spark, base, stat):
 def test_csv_headers_are_normalised(spark):
     from matchflow.sources.match_csv import conform_schema, normalize_columns
     df = spark.createDataFrame([("2020-08-01", "A", "B", "3.0", "x", " 4 ", "2020-2021")],
-                               " Date ,Home Team,away_team,home_score,Sway Shots,AWAY_FOULS,season")
+                               [" Date ", "Home Team", "away_team", "home_score", "Sway Shots",
+                                "AWAY_FOULS", "season"])
     out = conform_schema(normalize_columns(df)).first()
     assert out["match_date"] == D0 and out["home_team"] == "A" and out["home_score"] == 3
     assert out["away_shots"] is None and out["away_fouls"] == 4 and out["round"] is None
