@@ -65,3 +65,11 @@ def test_sequence_windows(spark, model_inputs):
     seqs = model_inputs.sequences()
     sizes = seqs.select(F.size("sequence").alias("n"), F.size(F.col("sequence")[0]).alias("k")).distinct().collect()
     assert [(r["n"], r["k"]) for r in sizes] == [(5, 23)]
+
+
+def test_learning_curve_has_a_row_per_round(boosted, model_inputs):
+    _, fitted = boosted
+    curve = models.learning_curves(fitted, model_inputs.rows)
+    trees = sum(m.getNumTrees for model in fitted.values() for m in model.models.values())
+    assert curve.count() == trees
+    assert curve.where(F.col("train_loss").isNull() | F.isnan("validation_loss")).count() == 0
