@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.columns import percent_text, predicted_label
 from matchflow.session import checkpoint_root
+from matchflow.sources.matches import MATCHES_SQL
 from matchflow.sources.predictions import PREDICTIONS_SQL
 
 MAX_PAGE = 100
@@ -223,3 +224,15 @@ SELECT row_number() OVER (ORDER BY round ASC NULLS LAST, match_date, home_team,
        away_win_prob
 FROM p WHERE league = (SELECT league FROM l)
 """
+
+# The week of predictions starting the day before the first prediction whose match is unplayed.
+UPCOMING_MATCHES_SQL = f"""
+WITH p AS ({PREDICTIONS_SQL}),
+m AS (SELECT * FROM ({MATCHES_SQL}) WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
+a AS (SELECT min(p.match_date) - INTERVAL 1 DAY AS as_of
+      FROM p LEFT JOIN m USING (match_date, home_team, away_team, season)
+      WHERE m.home_score IS NULL)
+SELECT match_date, home_team, away_team, league, season, prediction_model, home_win_prob,
+       draw_prob, away_win_prob
+FROM p, a WHERE p.match_date > a.as_of AND p.match_date <= a.as_of + INTERVAL 7 DAY
+"""
