@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.columns import comma_names, lineup_names, season_start_year
@@ -43,17 +43,19 @@ def player_value_lookup(squads_with_crawl: DataFrame) -> DataFrame:
 
     Namesakes share a row (the team is not part of the key): the value of
     the most recently crawled row wins, then the greater value (NULL
-    lowest), then the smaller team name.  Groups are namesakes of one
-    season, so the ranking window stays small.
+    lowest), then the smaller team name.  The choice is a ``min`` over a
+    struct ordered that way, so rows of a very common name are combined
+    map-side instead of being sorted in one task.
     """
     named = (squads_with_crawl.select("team", "season", "market_value_eur", "crawled_at",
                                       clean_name("player_name").alias("clean_name"))
              .where(F.col("clean_name") != ""))
-    best = Window.partitionBy("clean_name", "season").orderBy(
-        F.col("crawled_at").desc(), F.col("market_value_eur").desc_nulls_last(),
-        F.col("team").asc())
-    return (named.withColumn("_k", F.row_number().over(best)).where(F.col("_k") == 1)
-            .select("clean_name", F.col("season").cast("int"), "market_value_eur"))
+    newest_first = -F.unix_micros("crawled_at")
+    larger_first = F.coalesce(-F.col("market_value_eur"), F.lit(float("inf")))
+    pick = F.min(F.struct(newest_first.alias("t"), larger_first.alias("v"), F.col("team"),
+                          F.col("market_value_eur")))
+    return (named.groupBy("clean_name", "season").agg(pick.alias("w"))
+            .select("clean_name", F.col("season").cast("int"), F.col("w.market_value_eur")))
 
 
 def squad_value_features(matches: DataFrame, lookup: DataFrame) -> DataFrame:

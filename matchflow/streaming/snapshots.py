@@ -59,7 +59,8 @@ class PartitionedLatestTable:
         fresh = latest_per_key(batch.select(*cols), self.key, self.order)
         changed = fresh.select(*self.partition_cols).distinct()
         if path_exists(spark, self.path):
-            old = self.read(spark).join(F.broadcast(changed), self.partition_cols, "left_semi")
+            # Adaptive execution broadcasts the partition list when it is small.
+            old = self.read(spark).join(changed, self.partition_cols, "left_semi")
             fresh = latest_per_key(old.unionByName(fresh), self.key, self.order)
         # Write to a private staging folder first: a job must not overwrite the
         # partitions it is still reading from.
@@ -155,7 +156,7 @@ def live_league_tables(spark: SparkSession, source: str, matches_path: str, tabl
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = matches.merge(batch.where(has_match_key(batch)), batch_id)
-        stored = matches.read(spark).join(F.broadcast(touched), ["league", "season"], "left_semi")
+        stored = matches.read(spark).join(touched, ["league", "season"], "left_semi")
         tables = league_table(stored).select(*LEAGUE_TABLE_SCHEMA.fieldNames())
         (tables.repartition("league", "season").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
