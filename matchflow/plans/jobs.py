@@ -130,6 +130,7 @@ roc_curve = _on_scored(evaluation.roc_curve)
 roc_auc = _on_scored(evaluation.roc_auc)
 log_loss = _on_scored(evaluation.log_loss)
 compare_models = _on_scored(evaluation.compare_models)
+favourite_upsets = _on_scored(evaluation.favourite_upsets)
 
 
 def _slices(spark: SparkSession, base: str) -> DataFrame:
