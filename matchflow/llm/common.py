@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -63,3 +67,26 @@ def number_in_groups(df: DataFrame, keys: list[str], order: list[str], seed: int
             .join(starts, condition & (F.col("_range") == F.col("_at")), "left")
             .withColumn("rank", F.col("rank") + F.coalesce("_before", F.lit(0)))
             .drop("_spread", "_ranges", "_range", "_at", "_before", *[f"_{k}" for k in keys]))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches of a partition that is sorted by ``keys`` anew, so that no group spans two of them.
+
+    Holds the last group and one batch at a time.
+    """
+    kept = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = batch if kept is None else pa.concat_batches([kept, batch])
+        last = None
+        for key in keys:
+            column = batch.column(key)
+            same = pc.equal(column, column[-1])
+            last = same if last is None else pc.and_(last, same)
+        cut = pc.index(last, True).as_py()
+        if cut:
+            yield batch.slice(0, cut)
+        kept = batch.slice(cut)
+    if kept is not None:
+        yield kept

@@ -3,7 +3,7 @@
 To find repeated windows, all suffixes are ordered, but only through the first ``window`` bytes and most
 significant digit first; suffixes that are alone after a pass leave, and groups that are left after the last
 pass are exactly the repeated windows. The first digit of a window is the short piece of its bytes with the smallest
-hash. Neighbouring windows mostly share that piece, so they travel as one run, about one row for 80 bytes of
+hash. Neighbouring windows mostly share that piece, so they travel as one run, about one row for 65 bytes of
 text. The second digit are the remaining bytes: of the whole run at first, and window by window only where runs
 with the same piece differ.
 """
@@ -17,25 +17,32 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchflow.llm.common import read_corpus
+from matchflow.llm.common import read_corpus, whole_groups
 from matchflow.session import scratch_path
 
 WINDOW = 200
 PIECE = 32
 # Bytes that one numpy step works on; longer texts are taken in overlapping parts.
 SLAB = 1 << 20
+# Different runs with one piece whose windows one task compares; more take an aggregation over all tasks.
+TOGETHER = 32_768
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 24) - 1)
 _RUNS = "id long, piece long, rest long, start long, many long"
+_SPANS = "piece long, id long, start long, many long, whole boolean, bytes binary"
 _WINDOWS = "id long, piece long, rest long, start long, whole boolean"
 
 
 def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate(([1], np.full(2 * SLAB + 1023, base, np.uint64))), dtype=np.uint64)
+    factors = np.full(2 * SLAB + 1024, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 class _Scanner:
@@ -108,57 +115,118 @@ def _find_runs(window: int, piece: int):
     return run
 
 
-def _spell_windows(window: int):
-    """The single windows of the given runs of each text."""
+def _spans(window: int):
+    """The bytes of the runs named in ``runs`` of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, packed, runs in zip(batch.column("id").to_pylist(), batch.column("packed").to_pylist(), batch.column("runs").to_pylist()):
+                raw = _unpack(packed)
+                yield pa.RecordBatch.from_pylist([r | {"id": key, "bytes": raw[r["start"]:r["start"] + r["many"] + window - 1]}
+                                                  for r in runs], schema=_ARROW_SPANS)
+
+    return run
+
+
+_ARROW_SPANS = pa.schema([("piece", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("many", pa.int64()),
+                          ("whole", pa.bool_()), ("bytes", pa.binary())])
+
+
+def _digests(spans: list[bytes], window: int) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    hashes = (digest(x[i:i + window]) for x in spans for i in range(len(x) - window + 1))
+    return np.fromiter(hashes, np.uint64, sum(len(x) - window + 1 for x in spans)).view(np.int64)
+
+
+def _compare(window: int):
+    """Runs of windows found twice among the spans with one piece; spans that are repeated whole are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["piece"]):
+            piece, key, start, many, whole = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            rest = _digests(batch.column(5).to_pylist(), window)
+            of = np.repeat(np.arange(len(many)), many)
+            order = np.lexsort((rest, piece[of]))
+            same = (rest[order][1:] == rest[order][:-1]) & (piece[of][order][1:] == piece[of][order][:-1])
+            twice = np.zeros(len(rest), bool)
+            twice[order[1:][same]] = twice[order[:-1][same]] = True
+            at = np.flatnonzero(twice & ~whole[of])
+            first = np.flatnonzero(np.concatenate(([True], (np.diff(at) > 1) | (np.diff(of[at]) > 0)))) if at.size else at
+            begin = at[first]
+            offset = begin - (np.cumsum(many) - many)[of[begin]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[of[begin]], start[of[begin]] + offset, np.diff(np.append(first, len(at))))],
+                                             ["id", "start", "many"])
+
+    return run
+
+
+def _spell(window: int):
+    """All windows of the spans as single rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for key, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                raw = bytes(text.cast(pa.binary()).as_buffer())
-                for at in range(0, len(runs), 1000):
-                    piece, start, many, whole = (runs.values[at:at + 1000].field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                    begins = np.repeat(start - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
-                    columns = [np.full(len(begins), key), np.repeat(piece, many),
-                               _signed([digest(raw[b:b + window]) for b in begins.tolist()]), begins, np.repeat(whole, many)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "piece", "rest", "start", "whole"])
+            for at in range(0, batch.num_rows, 1_000):
+                piece, key, start, many, whole = (batch.column(i)[at:at + 1_000].to_numpy(zero_copy_only=False) for i in range(5))
+                rest = _digests(batch.column(5)[at:at + 1_000].to_pylist(), window)
+                begin = np.repeat(start - (np.cumsum(many) - many), many) + np.arange(len(rest))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(key, many), np.repeat(piece, many), rest, begin, np.repeat(whole, many))],
+                                                 ["id", "piece", "rest", "start", "whole"])
 
     return run
 
 
+@F.pandas_udf(T.BinaryType())
+def _pack(texts: pd.Series) -> pd.Series:
+    pack = zstandard.ZstdCompressor(3).compress
+    return pd.Series([pack((t or "").encode()) for t in texts], dtype=object)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    # The id and the text name a row together, so rows with a repeated or null id don't mix.
-    return docs.select(F.xxhash64("doc_id", "text").alias("id"), "doc_id", "text")
+    """All columns but the text as ``row``, the text compressed for the shuffle, and an ``id``.
 
+    A repeated or null document id alone doesn't name a row, so the text is part of the id.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("id"), _pack("text").alias("packed"),
+                       F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, piece: int = PIECE) -> DataFrame:
-    """Per text (``id`` as in `_keyed`) the runs of windows that also start anywhere else, as ``cuts``."""
-    spark = docs.sparkSession
-    texts = _keyed(docs).select("id", "text")
-    stored = scratch_path(spark, "runs")
-    texts.mapInArrow(_find_runs(window, piece), _RUNS).write.parquet(stored)
-    runs = spark.read.parquet(stored)
+
+def repeated_windows(docs: DataFrame, texts: DataFrame, window: int = WINDOW, piece: int = PIECE) -> DataFrame:
+    """For each ``id`` of ``texts`` (the documents from `_keyed`) the runs of windows that also start anywhere else, as ``cuts``."""
+    runs = _stored(docs.select(F.xxhash64("doc_id", "text").alias("id"), "text").mapInArrow(_find_runs(window, piece), _RUNS), "runs")
 
     # First digit: pieces found once are done with.
-    met = (runs.groupBy("piece").agg(F.count(F.lit(1)).alias("n"), F.min("rest").alias("low"), F.max("rest").alias("high"))
-           .filter("n > 1").select("piece", (F.col("low") != F.col("high")).alias("mixed")))
-    left = scratch_path(spark, "shared-runs")
-    runs.join(met, "piece").write.parquet(left)
-    shared = spark.read.parquet(left)
+    met = runs.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("piece")
+    shared = _stored(runs.join(met, "piece", "left_semi"), "shared-runs")
 
     # Second digit, whole runs: equal ones are repeated from end to end.
-    first = F.min(F.struct("id", "start", "many")).alias("first")
-    kinds = shared.groupBy("piece", "rest", "mixed").agg(F.count(F.lit(1)).alias("n"), first)
-    equal = shared.join(kinds.filter("n > 1").select("piece", "rest"), ["piece", "rest"], "left_semi").select("id", "start", "many")
+    kinds = _stored(shared.groupBy("piece", "rest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "many")).alias("first")), "run-kinds")
+    equal = shared.join(kinds.filter("n > 1"), ["piece", "rest"], "left_semi").select("id", "start", "many")
 
     # Second digit, single windows: one run of each kind stands for its equals.
-    differing = (kinds.filter("mixed").groupBy("first.id")
+    sizes = kinds.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+
+    def spans(of: DataFrame) -> DataFrame:
+        named = (kinds.join(of.select("piece"), "piece").groupBy("first.id")
                  .agg(F.collect_list(F.struct("piece", "first.start", "first.many", (F.col("n") > 1).alias("whole"))).alias("runs")))
-    spelled = scratch_path(spark, "windows")
-    texts.join(differing, "id").select("id", "text", "runs").mapInArrow(_spell_windows(window), _WINDOWS).write.parquet(spelled)
-    windows = spark.read.parquet(spelled)
-    again = windows.groupBy("piece", "rest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("piece", "rest")
-    single = windows.filter("NOT whole").join(again, ["piece", "rest"], "left_semi").select("id", "start", F.lit(1).cast("long").alias("many"))
-    return equal.union(single).groupBy("id").agg(F.collect_list(F.struct("start", "many")).alias("cuts"))
+        # Takes all columns of the texts, so that Spark can use one shuffle of them here and for the cutting.
+        return texts.join(named, "id").mapInArrow(_spans(window), _SPANS)
+
+    cuts = equal.union(spans(sizes.filter(F.col("kinds") <= TOGETHER)).repartition("piece").sortWithinPartitions("piece")
+                       .mapInArrow(_compare(window), "id long, start long, many long"))
+    crowded = sizes.filter(F.col("kinds") > TOGETHER)
+    if not crowded.isEmpty():
+        windows = _stored(spans(crowded).mapInArrow(_spell(window), _WINDOWS), "windows")
+        again = windows.groupBy("piece", "rest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        cuts = cuts.union(windows.filter("NOT whole").join(again, ["piece", "rest"], "left_semi")
+                          .select("id", "start", F.lit(1).cast("long").alias("many")))
+    return cuts.groupBy("id").agg(F.collect_list(F.struct("start", "many")).alias("cuts"))
 
 
 def cut_out(raw: bytes, cuts: np.ndarray, window: int) -> tuple[bytes, int]:
@@ -186,14 +254,16 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def describe(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, cuts):
-            raw = (text or "").encode()
+        for packed, found in zip(texts, cuts):
+            raw = _unpack(packed)
             kept, spans = cut_out(raw, _pairs(found), window)
             rows.append((len(raw), len(raw) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = _keyed(docs).join(repeated_windows(docs, window), "id", "left")
-    return joined.select("doc_id", describe("text", "cuts").alias("found")).select("doc_id", "found.*")
+    docs = docs.select("doc_id", "text")
+    texts = _keyed(docs)
+    joined = texts.join(repeated_windows(docs, texts, window), "id", "left")
+    return joined.select("row.doc_id", describe("packed", "cuts").alias("found")).select("doc_id", "found.*")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -203,13 +273,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([t if c is None else cut_out(t.encode(), _pairs(c), window)[0].decode(errors="ignore")
+        return pd.Series([cut_out(_unpack(t), _pairs(c), window)[0].decode(errors="ignore")
                           for t, c in zip(texts, cuts)], dtype=object)
 
-    cuts = repeated_windows(docs, window).withColumnRenamed("id", "_id").withColumnRenamed("cuts", "_cuts")
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(cuts, F.col("_key") == F.col("_id"), "left")
-    return (joined.withColumn("text", shortened("text", "_cuts")).filter("_cuts IS NULL OR text <> ''")
-            .select(*docs.columns))
+    texts = _keyed(docs)
+    joined = texts.join(repeated_windows(docs, texts, window), "id", "left").select("row", "cuts", shortened("packed", "cuts").alias("text"))
+    return joined.filter("cuts IS NULL OR text <> ''").select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.common import cut_lineage, read_corpus
+from matchflow.llm.common import cut_lineage, read_corpus, whole_groups
 from matchflow.llm.graph import components
 
 SHINGLE_WORDS = 4
@@ -102,15 +102,9 @@ def _bucket_links(max_bits: int):
                 yield np.full(len(near), at), near
 
     def run(batches):
-        kept = None
-        for batch in batches:
-            now = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
-            now = now if kept is None else [np.concatenate(x) for x in zip(kept, now)]
-            cut = int(np.searchsorted((now[0] == now[0][-1]) & (now[1] == now[1][-1]), True))
-            kept = [x[cut:] for x in now]
-            yield from map(_as_batch, links(now[0][:cut], now[1][:cut], now[2][:cut].view(np.uint64)) if cut else ())
-        if kept is not None:
-            yield from map(_as_batch, links(kept[0], kept[1], kept[2].view(np.uint64)))
+        for batch in whole_groups(batches, ["table", "key"]):
+            table, key, prints = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            yield from map(_as_batch, links(table, key, prints.view(np.uint64)))
 
     return run
 
