@@ -14,10 +14,15 @@ from matchflow.session import checkpoint_root
 
 # Rows that one task may have to number at a time; larger groups are split into hash ranges.
 RANKED_TOGETHER = 20_000
+BATCH_ROWS = 2_000
 
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One corpus table (documents, labels, pages, embeddings) of the folder ``base``."""
+    """One corpus table (documents, labels, pages, embeddings) of the folder ``base``.
+
+    Texts can be long, so Python workers get fewer rows at a time than Spark's default of 10,000.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
@@ -33,8 +38,14 @@ def split_of(doc_id: Column, parts: int) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows of ``df``, the same ones in every run: those with the smallest key hash."""
-    return df.orderBy(F.xxhash64(F.lit(7), F.col(key)), F.col(key)).limit(limit)
+    """At most ``limit`` rows of ``df``, the same ones in every run: those with the smallest key hash.
+
+    Of a large table only about twice as many rows are sorted at all.
+    """
+    mixed, rows = F.xxhash64(F.lit(7), F.col(key)), df.count()
+    if rows > 2 * limit:
+        df = df.filter(mixed < int((2 * limit / rows - 0.5) * 2 ** 64) + 1)
+    return df.orderBy(mixed, key).limit(limit)
 
 
 def number_in_groups(df: DataFrame, keys: list[str], order: list[str], seed: int = 0) -> DataFrame:

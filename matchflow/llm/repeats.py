@@ -28,7 +28,7 @@ from matchflow.session import scratch_path
 WINDOW = 200
 PIECE = 32
 # Bytes that one numpy step works on; longer texts are taken in overlapping parts.
-SLAB = 1 << 20
+SLAB = 1 << 18
 # Different runs with one piece whose windows one task compares; more take an aggregation over all tasks.
 TOGETHER = 32_768
 
