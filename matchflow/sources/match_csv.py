@@ -46,9 +46,10 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def _parse(col: F.Column, typ: T.DataType) -> F.Column:
     t = F.trim(col)
     if isinstance(typ, T.IntegerType):
-        # Whole numbers, also written as '3.0'; anything else is NULL.
+        # Whole numbers, also written as '3.0'; anything else, too large numbers
+        # included, is NULL.
         ok = t.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$")
-        return F.when(ok, F.floor(t.try_cast("double"))).cast("int")
+        return F.when(ok, F.floor(t.try_cast("double"))).try_cast("int")
     if isinstance(typ, T.DateType):
         return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"),
                           F.try_to_date(t, "yyyy-MM-dd HH:mm:ss"))

@@ -12,6 +12,9 @@ SQUAD_COLUMNS = ["team", "league", "season", "jersey_number", "player_name", "po
                  "dob_age", "age", "nationality", "market_value_text", "market_value_eur",
                  "on_loan", "loan_from", "is_captain"]
 
+# White space of any kind at either end, no-break spaces included.
+EDGE_SPACE = r"^[\s\x0b\x1c-\x1f\p{Z}]+|[\s\x0b\x1c-\x1f\p{Z}]+$"
+
 # DuckDB reference of the squads table.
 SQUADS_SQL = r"""
 SELECT team, league, season, jersey_number, player_name, position, dob_age, age, nationality,
@@ -30,10 +33,10 @@ SELECT team, league, season, jersey_number, player_name, position, dob_age, age,
             WHEN lower(trim(is_captain_text)) IN ('false', '') THEN false END AS is_captain,
        crawled_at
 FROM (
-  SELECT * EXCLUDE (player_name, rn_), trim(player_name) AS player_name FROM (
-    SELECT *, row_number() OVER (PARTITION BY team, season, trim(player_name)
+  SELECT * EXCLUDE (player_name, rn_), regexp_replace(player_name, '^[\s\v\x1c-\x1f\p{Z}]+|[\s\v\x1c-\x1f\p{Z}]+$', '', 'g') AS player_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY team, season, regexp_replace(player_name, '^[\s\v\x1c-\x1f\p{Z}]+|[\s\v\x1c-\x1f\p{Z}]+$', '', 'g')
                                  ORDER BY crawled_at DESC) AS rn_
-    FROM squad_players WHERE trim(player_name) <> '')
+    FROM squad_players WHERE regexp_replace(player_name, '^[\s\v\x1c-\x1f\p{Z}]+|[\s\v\x1c-\x1f\p{Z}]+$', '', 'g') <> '')
   WHERE rn_ = 1)
 """
 
@@ -44,7 +47,7 @@ def load_squads(squad_players: DataFrame, keep_crawled_at: bool = False) -> Data
     Names are trimmed (rows left empty are dropped), the newest crawl of each
     player wins, the euro text is parsed and the flag texts become booleans.
     """
-    trimmed = (squad_players.withColumn("player_name", F.trim("player_name"))
+    trimmed = (squad_players.withColumn("player_name", F.regexp_replace("player_name", EDGE_SPACE, ""))
                .where(F.col("player_name") != ""))
     latest = latest_per_key(trimmed, ["team", "season", "player_name"], ["crawled_at"])
     cols = [
