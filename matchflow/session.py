@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/matchflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where jobs over the input folder ``base`` keep the table or models ``name`` for later jobs.
+
+    The setting ``spark.matchflow.tables`` names a shared folder that outlives the application.
+    Without it they lie with the application's checkpoints, and only its own jobs reuse them.
+    """
+    root = spark.conf.get("spark.matchflow.tables", None) or f"{checkpoint_root(spark)}/matchflow/kept"
+    return f"{root.rstrip('/')}/{zlib.crc32(base.rstrip('/').encode()):08x}/{name}"

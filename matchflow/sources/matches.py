@@ -51,20 +51,22 @@ def played(df: DataFrame | None = None) -> F.Column:
 
 
 def store_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      files_per_partition: int = 4, bucket_cols: list[str] | None = None) -> None:
+                      files_per_partition: int = 4, bucket_cols: list[str] | None = None,
+                      mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols``.
 
     Rows are spread over ``files_per_partition`` hash buckets inside each
     partition, so one oversized league-season is written by several tasks
     while a small one yields a bounded number of files.  Dynamic overwrite
     replaces only the partitions present in ``df``; rerunning on the same
-    input writes the same table.
+    input writes the same table.  Mode ``append`` adds files and replaces none; into a
+    new folder it also leaves the mark of a complete write, which dynamic overwrite doesn't.
     """
     bucket_cols = bucket_cols or [c for c in df.columns if c not in partition_cols][:4]
     bucket = F.pmod(F.xxhash64(*bucket_cols), F.lit(files_per_partition))
     (df.repartition(*[F.col(c) for c in partition_cols], bucket)
        .sortWithinPartitions(*partition_cols)
-       .write.mode("overwrite")
+       .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))

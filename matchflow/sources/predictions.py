@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.schemas import PREDICTION_KEY, PREDICTION_WRITES
 from matchflow.sources.dedup import latest_per_key
 from matchflow.sources.matches import store_partitioned
+from matchflow.sources.stored import new_snapshot
 
 PREDICTION_COLUMNS = PREDICTION_WRITES.fieldNames()
 
@@ -43,29 +42,9 @@ def upsert(current: DataFrame | None, writes: DataFrame) -> DataFrame:
     return current_predictions(merged)
 
 
-def write_snapshot(spark: SparkSession, predictions: DataFrame, root: str,
-                   files_per_partition: int = 4) -> str:
-    """Write ``predictions`` as a new snapshot folder under ``root``.
-
-    Plain Parquet has no in-place merge and a job must never overwrite the
-    table it is reading, so every upsert lands in a fresh folder partitioned
-    by season and model; readers switch to the newest snapshot.
-    """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/snapshot={stamp}"
+def write_snapshot(predictions: DataFrame, root: str, files_per_partition: int = 4) -> str:
+    """Write ``predictions`` as a new snapshot under ``root``, partitioned by season and model."""
+    path = new_snapshot(root)
     store_partitioned(predictions, path, ["season", "prediction_model"], files_per_partition,
-                      PREDICTION_KEY[:3])
+                      PREDICTION_KEY[:3], mode="append")
     return path
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest snapshot under ``root``, or None if there is none."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.getPath().getName().startswith("snapshot="))
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None

@@ -1,87 +1,65 @@
 """Incremental ingestion with Structured Streaming.
 
 Crawled rows arrive as files.  Each micro-batch (``foreachBatch``) keeps the
-newest row per key, merges it with the stored rows of the partitions it
-touches, and rewrites only those partitions (dynamic partition overwrite).
-The merge is "latest per key", so replaying a batch after a failure, or
-receiving rows in any order or batch size, yields the same table; the
-stream's checkpoint makes a restart neither lose nor repeat files.
+newest row per key and adds those rows to the partitions they belong to.
+Nothing stored is ever replaced or removed, and readers take the newest row
+of every key over all partitions.  So a stop at any point loses nothing, a batch
+that is replayed changes nothing, rows may arrive in any order, and a match whose
+league or season is corrected leaves no second row behind.  The stream's
+checkpoint makes a restart go on with the files that are not done yet.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchflow.operators.standings import league_table
 from matchflow.schemas import MATCH_KEY, MATCH_RECORDS, PREDICTION_KEY, PREDICTION_WRITES
 from matchflow.sources.dedup import latest_per_key
-from matchflow.sources.matches import MATCHES_SQL, has_match_key
+from matchflow.sources.matches import MATCHES_SQL, has_match_key, store_partitioned
 from matchflow.sources.predictions import PREDICTIONS_SQL
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+class LatestTable:
+    """A partitioned Parquet table of which readers see, per key, the row with the greatest order value."""
 
+    def __init__(self, path: str, schema: T.StructType, key: list[str], order: list[str],
+                 partition_cols: list[str]):
+        self.path, self.schema, self.key, self.order = path, schema, key, order
+        self.partition_cols = partition_cols
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+    def _written(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return latest_per_key(self._written(spark), self.key, self.order)
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process created in the same batch."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    def add(self, batch: DataFrame) -> None:
+        """Store the newest row per key of one batch; only the partitions of these rows get files."""
+        fresh = latest_per_key(batch.select(*self.schema.fieldNames()), self.key, self.order)
+        store_partitioned(fresh, self.path, self.partition_cols, 4, self.key, mode="append")
 
+    def touched(self, batch: DataFrame) -> DataFrame:
+        """Partitions that hold a row, newest or not, of any key in ``batch`` (after it was added)."""
+        keys = batch.select(*self.key).distinct()
+        same = reduce(Column.__and__, [F.col(f"w.{k}").eqNullSafe(F.col(f"k.{k}")) for k in self.key])
+        return (self._written(batch.sparkSession).alias("w").join(keys.alias("k"), same, "left_semi")
+                .select(*self.partition_cols).distinct())
 
-class PartitionedLatestTable:
-    """A Parquet table that keeps, per key, the row with the greatest order value."""
 
-    def __init__(self, path: str, schema: T.StructType, key: list[str], order: list[str],
-                 partition_cols: list[str], staging_root: str):
-        self.path, self.schema, self.key, self.order = path, schema, key, order
-        self.partition_cols, self.staging_root = partition_cols, staging_root
+def matches_table(path: str) -> LatestTable:
+    return LatestTable(path, MATCH_RECORDS, MATCH_KEY, ["crawled_at"], ["league", "season"])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch; returns the (small) set of partition values rewritten."""
-        spark = batch.sparkSession
-        cols = self.schema.fieldNames()
-        fresh = latest_per_key(batch.select(*cols), self.key, self.order)
-        changed = fresh.select(*self.partition_cols).distinct()
-        if path_exists(spark, self.path):
-            # Adaptive execution broadcasts the partition list when it is small.
-            old = self.read(spark).join(changed, self.partition_cols, "left_semi")
-            fresh = latest_per_key(old.unionByName(fresh), self.key, self.order)
-        # Write to a private staging folder first: a job must not overwrite the
-        # partitions it is still reading from.
-        staging = f"{self.staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        fresh.write.mode("overwrite").parquet(staging)
-        staged = spark.read.schema(self.schema).parquet(staging).select(*cols)
-        (staged.repartition(*self.partition_cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_cols).parquet(self.path))
-        _delete_own(spark, staging)
-        return changed
-
-
-def matches_table(path: str, staging_root: str) -> PartitionedLatestTable:
-    return PartitionedLatestTable(path, MATCH_RECORDS, MATCH_KEY, ["crawled_at"],
-                                  ["league", "season"], staging_root)
-
-
-def predictions_table(path: str, staging_root: str) -> PartitionedLatestTable:
-    return PartitionedLatestTable(path, PREDICTION_WRITES, PREDICTION_KEY, ["prediction_timestamp"],
-                                  ["season", "prediction_model"], staging_root)
+def predictions_table(path: str) -> LatestTable:
+    return LatestTable(path, PREDICTION_WRITES, PREDICTION_KEY, ["prediction_timestamp"],
+                       ["season", "prediction_model"])
 
 
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
@@ -107,28 +85,25 @@ def run_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoin
 
 
 def refresh_matches(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                    staging_root: str, max_files_per_trigger: int | None = None,
-                    pattern: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Ingest match crawls: each match keeps its newest crawl; untouched league-seasons stay."""
-    table = matches_table(table_path, staging_root)
+    table = matches_table(table_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.where(has_match_key(batch)), batch_id)
+        table.add(batch.where(has_match_key(batch)))
 
     run_stream(spark, source, MATCH_RECORDS, checkpoint, on_batch, max_files_per_trigger, pattern)
     return table.read(spark)
 
 
 def upsert_predictions_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                              staging_root: str, max_files_per_trigger: int | None = None,
+                              max_files_per_trigger: int | None = None,
                               pattern: str | None = None) -> DataFrame:
     """Apply prediction writes as they arrive; the latest write per match and model wins."""
-    table = predictions_table(table_path, staging_root)
+    table = predictions_table(table_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("match_date").isNotNull() & F.col("home_team").isNotNull()
-                            & F.col("away_team").isNotNull())
-        table.merge(valid, batch_id)
+        table.add(batch.where(has_match_key(batch)))
 
     run_stream(spark, source, PREDICTION_WRITES, checkpoint, on_batch, max_files_per_trigger,
                pattern)
@@ -143,28 +118,34 @@ LEAGUE_TABLE_SCHEMA = T.StructType([
 
 
 def live_league_tables(spark: SparkSession, source: str, matches_path: str, tables_path: str,
-                       checkpoint: str, staging_root: str,
-                       max_files_per_trigger: int | None = None,
+                       checkpoint: str, max_files_per_trigger: int | None = None,
                        pattern: str | None = None) -> DataFrame:
     """Keep league tables current as crawls arrive.
 
     Each batch first updates the latest-crawl match table (so a re-crawl
-    replaces a result instead of adding to it), then recomputes the tables
-    of exactly the league-seasons it touched from the stored matches.
+    replaces a result instead of adding to it), then computes the tables
+    of exactly the league-seasons it touched from the stored matches.  They are added with the time of
+    the update; readers take the newest one of each league-season.  A league-season that lost its last
+    match to a correction gets an update with no team, which hides its old table.
     """
-    matches = matches_table(matches_path, staging_root)
+    matches = matches_table(matches_path)
+    season = ["league", "season"]
+    schema = T.StructType([*LEAGUE_TABLE_SCHEMA.fields, T.StructField("updated", T.LongType())])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = matches.merge(batch.where(has_match_key(batch)), batch_id)
-        stored = matches.read(spark).join(touched, ["league", "season"], "left_semi")
-        tables = league_table(stored).select(*LEAGUE_TABLE_SCHEMA.fieldNames())
-        (tables.repartition("league", "season").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("league", "season").parquet(tables_path))
+        valid = batch.where(has_match_key(batch))
+        matches.add(valid)
+        touched = matches.touched(valid).checkpoint()
+        tables = league_table(matches.read(spark).join(touched, season, "left_semi"))
+        updates = touched.join(tables, season, "left").select(
+            *LEAGUE_TABLE_SCHEMA.fieldNames(), F.lit(time.time_ns()).alias("updated"))
+        store_partitioned(updates, tables_path, season, 1, ["league"], mode="append")
 
     run_stream(spark, source, MATCH_RECORDS, checkpoint, on_batch, max_files_per_trigger, pattern)
-    return spark.read.schema(LEAGUE_TABLE_SCHEMA).parquet(tables_path).select(
-        *LEAGUE_TABLE_SCHEMA.fieldNames())
+    stored = spark.read.schema(schema).parquet(tables_path)
+    newest = stored.groupBy(*season).agg(F.max("updated").alias("updated"))
+    return (stored.join(newest, [*season, "updated"]).where(F.col("team").isNotNull())
+            .select(*LEAGUE_TABLE_SCHEMA.fieldNames()))
 
 
 # --- DuckDB references: the final tables equal the batch loaders' output ----

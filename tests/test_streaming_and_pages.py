@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from matchflow.plans import inputs
-from matchflow.schemas import PREDICTION_WRITES
+from matchflow.schemas import MATCH_RECORDS, PREDICTION_WRITES
 from matchflow.sources.matches import load_matches
 from matchflow.sources.pages import extract
 from matchflow.sources.predictions import current_predictions
@@ -49,7 +51,7 @@ def test_match_refresh_restart(spark, base):
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     args = dict(table_path=os.path.join(scratch, "table"), checkpoint=os.path.join(scratch, "ck"),
-                staging_root=os.path.join(scratch, "staging"), max_files_per_trigger=1)
+                max_files_per_trigger=1)
     # The newest crawls arrive first: older crawls arriving later must not win.
     for i, path in enumerate(reversed(staged)):
         for name in os.listdir(path):
@@ -68,7 +70,7 @@ def test_prediction_stream_equals_batch(spark, base):
     _arrive(_write_parts(writes, os.path.join(scratch, "staged"), 2, seed=9), inbox, "p")
     got = snapshots.upsert_predictions_stream(
         spark, inbox, os.path.join(scratch, "table"), os.path.join(scratch, "ck"),
-        os.path.join(scratch, "staging"), max_files_per_trigger=1, pattern="*.parquet")
+        max_files_per_trigger=1, pattern="*.parquet")
     want = current_predictions(writes).select(*PREDICTION_WRITES.fieldNames())
     assert _rows(got) == _rows(want)
 
@@ -81,11 +83,57 @@ def test_live_tables_count_each_match_once(spark, base):
     _arrive(_write_parts(raw, os.path.join(scratch, "staged"), 2, seed=3), inbox, "m")
     got = snapshots.live_league_tables(
         spark, inbox, os.path.join(scratch, "m"), os.path.join(scratch, "t"),
-        os.path.join(scratch, "ck"), os.path.join(scratch, "st"), max_files_per_trigger=1,
+        os.path.join(scratch, "ck"), max_files_per_trigger=1,
         pattern="*.parquet")
     assert _rows(got) == _rows(league_table(load_matches(raw)).select(*got.columns))
 
 
+def _match(league: str, season: str, goals: int, day: int):
+    return {"match_date": dt.date(2020, 1, 1), "home_team": "A", "away_team": "B", "home_score": goals,
+            "away_score": 0, "league": league, "season": season, "crawled_at": dt.datetime(2020, 1, day)}
+
+
+def _crawl(spark, inbox, *rows):
+    names = MATCH_RECORDS.fieldNames()
+    data = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], MATCH_RECORDS)
+    data.coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_corrected_league_leaves_one_row_and_no_old_table(spark):
+    scratch = tempfile.mkdtemp(prefix="moved-")
+    inbox = os.path.join(scratch, "inbox")
+    run = lambda: snapshots.live_league_tables(
+        spark, inbox, os.path.join(scratch, "m"), os.path.join(scratch, "t"), os.path.join(scratch, "ck"))
+    _crawl(spark, inbox, _match("wrong", "2019-2020", 1, 1))
+    assert {r["league"] for r in run().collect()} == {"wrong"}
+    _crawl(spark, inbox, _match("right", "2019-2020", 2, 2))
+    assert {(r["league"], r["team"], r["points"]) for r in run().collect()} == {("right", "A", 3), ("right", "B", 0)}
+    stored = snapshots.matches_table(os.path.join(scratch, "m")).read(spark).collect()
+    assert [(r["league"], r["home_score"]) for r in stored] == [("right", 2)]
+
+
+def test_stop_after_the_write_loses_and_repeats_nothing(spark, monkeypatch):
+    """The first run stores its batch but stops before the stream notes it as done."""
+    scratch = tempfile.mkdtemp(prefix="stopped-")
+    inbox = os.path.join(scratch, "inbox")
+    run = lambda: snapshots.refresh_matches(
+        spark, inbox, os.path.join(scratch, "m"), os.path.join(scratch, "ck"))
+    _crawl(spark, inbox, _match("x", "2018-2019", 1, 1))
+    run()
+    _crawl(spark, inbox, _match("x", "2019-2020", 2, 2))
+    add = snapshots.LatestTable.add
+
+    def stop_after(self, batch):
+        add(self, batch)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(snapshots.LatestTable, "add", stop_after)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert sorted((r["season"], r["home_score"]) for r in run().collect()) == [("2018-2019", 1), ("2019-2020", 2)]
+
+
 def test_report_pages_match_crawled_rows(spark, base):
     """Stats parsed from report pages agree with the crawled rows of the same report."""
     pages = read_table(spark, base, "web_pages")
