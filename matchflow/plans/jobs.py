@@ -19,12 +19,13 @@ from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs, preprocess, training
 from matchflow.schemas import MATCH_KEY, MATCH_RECORDS
-from matchflow.session import scratch_path
+from matchflow.session import kept_path, scratch_path
 from matchflow.sources import match_csv
 from matchflow.sources import matches as match_source
 from matchflow.sources import predictions as prediction_source
 from matchflow.sources.pages import extract as pages
 from matchflow.sources.squads import load_squads as load_squads_op
+from matchflow.sources.stored import latest_snapshot, new_snapshot
 from matchflow.sources.tables import read_table
 from matchflow.streaming import snapshots
 
@@ -48,14 +49,13 @@ def load_squads(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select(*squads.columns)
 
 
-def upsert_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """Merge all prediction writes into a new snapshot of the current predictions."""
-    writes = read_table(spark, base, "prediction_writes")
-    root = scratch_path(spark, "predictions")
-    previous = prediction_source.latest_snapshot(spark, root)
+def upsert_predictions(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Merge all prediction writes into the newest snapshot under ``store`` (default: a new table)."""
+    root = store or scratch_path(spark, "predictions")
+    previous = latest_snapshot(spark, root)
     current = spark.read.parquet(previous) if previous else None
-    merged = prediction_source.upsert(current, writes)
-    path = prediction_source.write_snapshot(spark, merged, root)
+    merged = prediction_source.upsert(current, read_table(spark, base, "prediction_writes"))
+    path = prediction_source.write_snapshot(merged, root)
     return spark.read.parquet(path).select(*prediction_source.PREDICTION_COLUMNS)
 
 
@@ -151,22 +151,36 @@ def season_scenarios(spark: SparkSession, base: str, n_trials: int = 1000) -> Da
     return odds.season_scenarios(_slices(spark, base), n_trials)
 
 
-def store_championship_odds(spark: SparkSession, table: DataFrame, path: str) -> None:
-    """Replace the written (league, season, model) slices of the odds table, keep the rest."""
-    stamped = table.withColumn("simulation_timestamp", F.lit(dt.datetime.now(dt.timezone.utc)))
-    match_source.store_partitioned(stamped, path, ["league", "season", "prediction_model"], 1,
-                                   ["team_name"])
+BOARD = ["rank", "team_name", "championship_probability", "points", "form", "league", "season",
+         "remaining_matches", "max_possible_points", "prediction_model"]
+
+
+def store_championship_odds(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
+    """Replace the (league, season, model) slices of ``table`` in the odds stored under ``root``.
+
+    All other stored slices are kept with their own run times. Returns the stored table.
+    """
+    slices = ["league", "season", "prediction_model"]
+    fresh = table.withColumn("simulation_timestamp", F.lit(dt.datetime.now(dt.timezone.utc))).checkpoint()
+    previous = latest_snapshot(spark, root)
+    if previous:
+        kept = spark.read.parquet(previous).join(fresh.select(*slices).distinct(), slices, "left_anti")
+        fresh = fresh.unionByName(kept)
+    path = new_snapshot(root)
+    match_source.store_partitioned(fresh, path, slices, 1, ["team_name"], mode="append")
+    return spark.read.parquet(path)
 
 
 def championship_odds(spark: SparkSession, base: str, n_trials: int = odds.DEFAULT_TRIALS) -> DataFrame:
     """Title odds of every slice from 100,000 simulated finishes, stored and read back."""
     table = odds.championship_table(_slices(spark, base), n_trials)
-    path = scratch_path(spark, "championship_odds")
-    store_championship_odds(spark, table, path)
-    stored = spark.read.parquet(path)
-    return stored.select("rank", "team_name", "championship_probability", "points", "form",
-                         "league", "season", "remaining_matches", "max_possible_points",
-                         "prediction_model")
+    return store_championship_odds(spark, table, kept_path(spark, base, "championship_odds")).select(*BOARD)
+
+
+def _stored_odds(spark: SparkSession, base: str) -> DataFrame:
+    """The stored title odds; simulated first if there are none yet."""
+    path = latest_snapshot(spark, kept_path(spark, base, "championship_odds"))
+    return spark.read.parquet(path).select(*BOARD) if path else championship_odds(spark, base)
 
 
 def list_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -178,11 +192,11 @@ def predictions_by_round(spark: SparkSession, base: str) -> DataFrame:
 
 
 def title_board(spark: SparkSession, base: str) -> DataFrame:
-    return results.title_board(championship_odds(spark, base))
+    return results.title_board(_stored_odds(spark, base))
 
 
 def search_title_board(spark: SparkSession, base: str) -> DataFrame:
-    return results.search_title_board(championship_odds(spark, base))
+    return results.search_title_board(_stored_odds(spark, base))
 
 
 def _first_league(preds: DataFrame) -> str | None:
@@ -336,18 +350,18 @@ def league_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_match_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Stream the match crawls into the latest-crawl match table (restartable)."""
-    root = scratch_path(spark, "match_refresh")
+    root = kept_path(spark, base, "match_refresh")
     table = snapshots.refresh_matches(spark, base, f"{root}/table", f"{root}/checkpoint",
-                                      f"{root}/staging", pattern="match_records.parquet")
+                                      pattern="match_records.parquet")
     return table.select("match_date", "home_team", "away_team", "season", "league", "home_score",
                         "away_score", "round", "crawled_at")
 
 
 def stream_prediction_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the prediction writes into the current predictions table (restartable)."""
-    root = scratch_path(spark, "prediction_stream")
+    root = kept_path(spark, base, "prediction_stream")
     table = snapshots.upsert_predictions_stream(
-        spark, base, f"{root}/table", f"{root}/checkpoint", f"{root}/staging",
+        spark, base, f"{root}/table", f"{root}/checkpoint",
         pattern="prediction_writes.parquet")
     return table.select("match_date", "home_team", "away_team", "prediction_model",
                         "home_win_prob", "draw_prob", "away_win_prob", "season",
@@ -356,9 +370,9 @@ def stream_prediction_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_league_table(spark: SparkSession, base: str) -> DataFrame:
     """Live league tables maintained from the streamed match crawls."""
-    root = scratch_path(spark, "live_tables")
+    root = kept_path(spark, base, "live_tables")
     return snapshots.live_league_tables(spark, base, f"{root}/matches", f"{root}/tables",
-                                        f"{root}/checkpoint", f"{root}/staging",
+                                        f"{root}/checkpoint",
                                         pattern="match_records.parquet")
 
 
@@ -390,95 +404,129 @@ def _model_inputs(spark: SparkSession, base: str) -> training.ModelInputs:
     return training.ModelInputs(inputs.matches(spark, base, columns), _lookup(spark, base))
 
 
+def _fit_boosted(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
+    """Fit the boosted models, with tuned parameters where a search has saved some, and save them."""
+    tuned = latest_snapshot(spark, kept_path(spark, base, "best_params"))
+    fitted = training.fit_boosted(data, models.load_params(spark, tuned) if tuned else None)
+    models.save_models(spark, fitted, kept_path(spark, base, "boosted"))
+    return fitted
+
+
+def _fit_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
+    fitted = training.fit_sequence(data)
+    models.save_models(spark, fitted, kept_path(spark, base, "sequence"))
+    return fitted
+
+
+def _saved_boosted(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
+    """The newest saved boosted models; fitted first if there are none."""
+    saved = models.load_models(spark, kept_path(spark, base, "boosted"), models.ThreeClassBoosted.load)
+    return _fit_boosted(spark, base, data) if saved is None else saved
+
+
+def _saved_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
+    saved = models.load_models(spark, kept_path(spark, base, "sequence"), models.load_sequence)
+    return _fit_sequence(spark, base, data) if saved is None else saved
+
+
 def train_boosted(spark: SparkSession, base: str) -> DataFrame:
     """Per-league boosted trees; test-season probabilities; models saved for reuse."""
-    store = scratch_path(spark, "models")
-    out, _ = training.train_boosted(_model_inputs(spark, base), store=store)
-    return out
+    data = _model_inputs(spark, base)
+    return training.boosted_probabilities(data, _fit_boosted(spark, base, data))
 
 
 def learning_curve(spark: SparkSession, base: str) -> DataFrame:
-    """Per-round training and validation loss of each league's boosted model."""
+    """Per-round training and validation loss of each league's saved boosted model."""
     data = _model_inputs(spark, base)
-    _, fitted = training.train_boosted(data)
-    return models.learning_curves(fitted, data.rows)
+    return models.learning_curves(_saved_boosted(spark, base, data), data.rows)
 
 
 def train_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Per-league sequence classifier; team-view probabilities of the test-season windows."""
-    out, _ = training.train_sequence(_model_inputs(spark, base),
-                                     store=scratch_path(spark, "models"))
-    return out
+    data = _model_inputs(spark, base)
+    return training.sequence_probabilities(data, _fit_sequence(spark, base, data))
+
+
+def _store_scored(spark: SparkSession, base: str, data: training.ModelInputs, scored: DataFrame) -> DataFrame:
+    """Merge scored matches into the current predictions, last write wins; returns the stored table."""
+    root = kept_path(spark, base, "predictions")
+    previous = latest_snapshot(spark, root)
+    current = spark.read.parquet(previous) if previous else inputs.predictions(spark, base)
+    writes = training.as_prediction_writes(scored, data.matches, training.session_now(spark))
+    path = prediction_source.write_snapshot(prediction_source.upsert(current, writes), root)
+    return spark.read.parquet(path).select(*prediction_source.PREDICTION_COLUMNS)
 
 
 def score_matches(spark: SparkSession, base: str) -> DataFrame:
-    """Both models' predictions for test-season and upcoming matches, upserted into the store."""
+    """The saved models' predictions for test-season and upcoming matches, merged into the current ones."""
     data = _model_inputs(spark, base)
-    _, boosted = training.train_boosted(data)
-    _, sequence = training.train_sequence(data)
-    scored = training.score_matches(data, boosted, sequence)
-    root = scratch_path(spark, "predictions")
-    writes = training.as_prediction_writes(scored, data.matches, training.session_now(spark))
-    prediction_source.write_snapshot(spark, prediction_source.upsert(None, writes), root)
+    scored = training.score_matches(data, _saved_boosted(spark, base, data),
+                                    _saved_sequence(spark, base, data)).checkpoint()
+    _store_scored(spark, base, data, scored)
     return scored
 
 
-def grid_search(spark: SparkSession, base: str, rounds: int = 100, force: bool = False) -> DataFrame:
-    """Cross-validated accuracy of all 243 candidates per league; best parameters saved."""
-    data = _model_inputs(spark, base)
-    search = models.grid_search(data.rows, data.leagues(), rounds=rounds)
-    models.save_params(spark, models.best_params(search), scratch_path(spark, "best_params"))
-    return search
+def grid_search(spark: SparkSession, base: str, grid: dict[str, list] = models.GRID, rounds: int = 100,
+                force: bool = False) -> DataFrame:
+    """Cross-validated accuracy of all candidates per league; later fits use the best parameters.
+
+    A saved search is returned as it is unless ``force`` asks for a new one.
+    """
+    root = kept_path(spark, base, "grid_search")
+    path = latest_snapshot(spark, root)
+    if force or path is None:
+        data = _model_inputs(spark, base)
+        search = models.grid_search(data.rows, data.leagues(), grid, rounds=rounds)
+        path = new_snapshot(root)
+        search.write.parquet(path)
+        models.save_params(spark, models.best_params(spark.read.parquet(path)),
+                           new_snapshot(kept_path(spark, base, "best_params")))
+    return spark.read.parquet(path)
 
 
 def param_effects(spark: SparkSession, base: str) -> DataFrame:
     return models.param_effects(grid_search(spark, base))
 
 
+def _metrics(test: DataFrame) -> DataFrame:
+    """Summary metrics of the boosted models on their test seasons."""
+    return evaluation.summary_metrics(test.select(
+        F.lit("xgboost").alias("prediction_model"), "league", "season", *MATCH_KEY[:3],
+        F.col("label").alias("actual"), F.col("predicted_result").alias("predicted"),
+        F.col("home_win_prob").alias("p_home"), F.col("draw_prob").alias("p_draw"),
+        F.col("away_win_prob").alias("p_away")))
+
+
 def model_store(spark: SparkSession, base: str) -> DataFrame:
-    """Save each league's models, scaler, metrics and parameters; reload and check them."""
+    """The saved boosted models by league, checked by loading and scoring them again.
+
+    Scaler and metrics are saved as new versions beside them. ``reload_equal`` says whether two loads of a
+    model give the same probabilities for all rows of its test season.
+    """
     data = _model_inputs(spark, base)
-    root = scratch_path(spark, "model_store")
-    version = training.session_now(spark).strftime("%Y%m%d%H%M%S")
-    params = models.BoostParams()
-    test, boosted = training.train_boosted(data, params)
-    records = []
-    for league, model in boosted.items():
-        path = f"{root}/{league}/xgboost/v{version}"
-        model.save(path)
-        reloaded = models.ThreeClassBoosted.load(path)
-        rows = data.rows.where((F.col("league") == league) & (F.col("split") == "test"))
-        a = model.transform(rows).select(*MATCH_KEY, F.col("home_win_prob").alias("a"))
-        b = reloaded.transform(rows).select(*MATCH_KEY, F.col("home_win_prob").alias("b"))
-        diff = a.join(b, MATCH_KEY).agg(F.count(F.lit(1)).alias("n"),
-                                        F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
-        records.append((league, "xgboost", version, path, int(diff["n"]),
-                        diff["n"] > 0 and (diff["d"] or 0.0) == 0.0))
-    training.scaler_table(data).write.mode("overwrite").json(f"{root}/scaler/v{version}")
-    models.save_params(spark, {lg: params for lg in boosted}, f"{root}/params/v{version}")
-    scored = test.select(F.lit("xgboost").alias("prediction_model"), "league", "season",
-                         *MATCH_KEY[:3], F.col("label").alias("actual"), "predicted_result",
-                         F.col("home_win_prob").alias("p_home"), F.col("draw_prob").alias("p_draw"),
-                         F.col("away_win_prob").alias("p_away")).withColumnRenamed(
-        "predicted_result", "predicted")
-    evaluation.summary_metrics(scored).write.mode("overwrite").json(f"{root}/metrics/v{version}")
-    return spark.createDataFrame(records, "league string, model_type string, version string, "
-                                          "path string, rows_scored bigint, reload_equal boolean")
+    fitted = _saved_boosted(spark, base, data)
+    root = kept_path(spark, base, "boosted")
+    path = latest_snapshot(spark, root, "leagues/_SUCCESS")
+    test = training.boosted_probabilities(data, fitted)
+    reloaded = training.boosted_probabilities(
+        data, models.load_models(spark, root, models.ThreeClassBoosted.load))
+    training.scaler_table(data).write.json(new_snapshot(kept_path(spark, base, "scaler")))
+    _metrics(test).write.json(new_snapshot(kept_path(spark, base, "metrics")))
+    again = reloaded.select(*MATCH_KEY, F.col("home_win_prob").alias("again"))
+    return test.join(again, MATCH_KEY).groupBy("league").agg(
+        F.lit("xgboost").alias("model_type"), F.lit(path.rsplit("=", 1)[1]).alias("version"),
+        F.concat(F.lit(f"{path}/models/"), F.first("league")).alias("path"),
+        F.count(F.lit(1)).alias("rows_scored"),
+        F.every(F.col("home_win_prob") == F.col("again")).alias("reload_equal"))
 
 
 def train_league_models(spark: SparkSession, base: str) -> DataFrame:
     """Split, fit both models, score, store predictions and metrics; return the league summary."""
     data = _model_inputs(spark, base)
-    root = scratch_path(spark, "league_models")
-    _, boosted = training.train_boosted(data, store=f"{root}/models")
-    _, sequence = training.train_sequence(data, store=f"{root}/models")
-    scored = training.score_matches(data, boosted, sequence)
-    writes = training.as_prediction_writes(scored, data.matches, training.session_now(spark))
-    path = prediction_source.write_snapshot(spark, prediction_source.upsert(None, writes),
-                                            f"{root}/predictions")
-    stored = spark.read.parquet(path).select(*prediction_source.PREDICTION_COLUMNS)
+    scored = training.score_matches(data, _fit_boosted(spark, base, data), _fit_sequence(spark, base, data))
+    stored = _store_scored(spark, base, data, scored)
     graded = evaluation.scored_rows(stored, data.matches)
-    evaluation.summary_metrics(graded).write.mode("overwrite").parquet(f"{root}/metrics")
+    evaluation.summary_metrics(graded).write.parquet(new_snapshot(kept_path(spark, base, "league_metrics")))
     return evaluation.league_summary(graded, data.split, splits.split_info(data.split))
 
 

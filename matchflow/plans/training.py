@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,40 +43,40 @@ class ModelInputs:
         return models.sequence_vectors(seqs)
 
 
-def train_boosted(inputs: ModelInputs, params: models.BoostParams = models.BoostParams(),
-                  store: str | None = None) -> tuple[DataFrame, dict[str, models.ThreeClassBoosted]]:
-    """Fit one boosted model per league and return its test-season probabilities."""
-    fitted = models.fit_boosted_by_league(inputs.rows, inputs.leagues(), params)
-    if store:
-        for league, model in fitted.items():
-            model.save(f"{store}/{league}/xgboost")
-    parts = []
-    for league, model in fitted.items():
-        test = inputs.rows.where((F.col("league") == league) & (F.col("split") == "test"))
-        parts.append(model.transform(test))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*MATCH_KEY, "league", "label", "away_win_prob", "draw_prob",
-                      "home_win_prob", "predicted_result"), fitted
-
-
-def train_sequence(inputs: ModelInputs, params: models.SequenceParams = models.SequenceParams(),
-                   store: str | None = None):
-    """Fit one sequence classifier per league; return test-window probabilities."""
+def _all_of(parts: list[DataFrame], columns: DataFrame) -> DataFrame:
+    """The rows of all leagues; no rows, with the columns of ``columns``, if no league has a model."""
+    return reduce(DataFrame.unionByName, parts or [columns.where(F.lit(False))])
+
+
+def fit_boosted(inputs: ModelInputs,
+                params: dict[str, models.BoostParams] | None = None) -> dict[str, models.ThreeClassBoosted]:
+    """One boosted model per league, with the league's tuned parameters where it has some."""
+    return models.fit_boosted_by_league(inputs.rows, inputs.leagues(), {} if params is None else params)
+
+
+def boosted_probabilities(inputs: ModelInputs, fitted: dict[str, models.ThreeClassBoosted]) -> DataFrame:
+    """Each league's model on its test season."""
+    test = inputs.rows.where(F.col("split") == "test")
+    zeros = [F.lit(0.0).alias(c) for c in ("away_win_prob", "draw_prob", "home_win_prob")]
+    return _all_of([model.transform(test.where(F.col("league") == league)) for league, model in fitted.items()],
+                   test.select("*", *zeros, F.lit(0).alias("predicted_result"))).select(
+        *MATCH_KEY, "league", "label", "away_win_prob", "draw_prob", "home_win_prob", "predicted_result")
+
+
+def fit_sequence(inputs: ModelInputs, params: models.SequenceParams = models.SequenceParams()) -> dict:
+    """One sequence classifier per league that has training windows."""
     seqs = inputs.sequences()
-    fitted = models.fit_sequence_by_league(seqs, inputs.leagues(), params)
-    if store:
-        for league, model in fitted.items():
-            model.write().overwrite().save(f"{store}/{league}/lstm")
-    parts = [models.sequence_probabilities(m, seqs.where((F.col("league") == lg)
-                                                         & (F.col("split") == "test")))
-             for lg, m in fitted.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*MATCH_KEY, "league", "team", "is_home", "target", "p_loss", "p_draw",
-                      "p_win"), fitted
+    ready = seqs.where(F.col("split") == "train").select("league").distinct().collect()
+    return models.fit_sequence_by_league(seqs, sorted(r["league"] for r in ready), params)
+
+
+def sequence_probabilities(inputs: ModelInputs, fitted: dict) -> DataFrame:
+    """Team-view probabilities of each league's test-season windows."""
+    test = inputs.sequences().where(F.col("split") == "test")
+    zeros = [F.lit(0.0).alias(c) for c in ("p_loss", "p_draw", "p_win")]
+    return _all_of([models.sequence_probabilities(m, test.where(F.col("league") == league))
+                    for league, m in fitted.items()], test.select("*", *zeros)).select(
+        *MATCH_KEY, "league", "team", "is_home", "target", "p_loss", "p_draw", "p_win")
 
 
 def _scoring_rows(inputs: ModelInputs) -> DataFrame:
@@ -104,9 +105,8 @@ def score_matches(inputs: ModelInputs, boosted: dict[str, models.ThreeClassBoost
         per_match = models.match_view(team_view)
         out.append(per_match.select(*MATCH_KEY, "home_win_prob", "draw_prob", "away_win_prob")
                    .withColumn("prediction_model", F.lit("lstm")))
-    preds = out[0]
-    for p in out[1:]:
-        preds = preds.unionByName(p)
+    preds = _all_of(out, keys.select("*", *[F.lit(0.0).alias(c) for c in (
+        "home_win_prob", "draw_prob", "away_win_prob")], F.lit("").alias("prediction_model")))
     total = F.col("home_win_prob") + F.col("draw_prob") + F.col("away_win_prob")
     preds = preds.select(*MATCH_KEY, "prediction_model",
                          (F.col("home_win_prob") / total).alias("home_win_prob"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,17 @@ from matchflow.operators.squads import player_value_lookup
 from matchflow.sources.tables import read_table
 
 
+class _Same(defaultdict):
+    """One setting for every league."""
+
+    def get(self, key, default=None):
+        return self[key]
+
+
+# A few rounds are enough for these laws; the patience is tested on its own.
+SHORT = _Same(lambda: models.BoostParams(max_rounds=20))
+
+
 @pytest.fixture(scope="module")
 def model_inputs(spark, base):
     lookup = player_value_lookup(load_squads(read_table(spark, base, "squad_players"),
@@ -24,7 +37,8 @@ def model_inputs(spark, base):
 
 @pytest.fixture(scope="module")
 def boosted(model_inputs):
-    return training.train_boosted(model_inputs)
+    fitted = training.fit_boosted(model_inputs, SHORT)
+    return training.boosted_probabilities(model_inputs, fitted), fitted
 
 
 def test_probabilities_are_valid(boosted):
@@ -37,10 +51,10 @@ def test_probabilities_are_valid(boosted):
 
 def test_refit_and_reload_give_the_same_rows(boosted, model_inputs):
     out, fitted = boosted
-    again, _ = training.train_boosted(model_inputs)
+    again = training.boosted_probabilities(model_inputs, training.fit_boosted(model_inputs, SHORT))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
     league, model = next(iter(fitted.items()))
-    path = tempfile.mkdtemp(prefix="boosted-")
+    path = os.path.join(tempfile.mkdtemp(prefix="boosted-"), "model")
     model.save(path)
     rows = model_inputs.rows.where((F.col("league") == league) & (F.col("split") == "test"))
     a = model.transform(rows).select("home_win_prob").collect()
@@ -73,3 +87,36 @@ def test_learning_curve_has_a_row_per_round(boosted, model_inputs):
     trees = sum(m.getNumTrees for model in fitted.values() for m in model.models.values())
     assert curve.count() == trees
     assert curve.where(F.col("train_loss").isNull() | F.isnan("validation_loss")).count() == 0
+
+
+def test_best_round_waits_for_the_patience():
+    falling_again = [5, 4, 6, 6, 3, 7, 7, 7, 1]
+    assert models.best_round(falling_again, 3) == (5, True)
+    assert models.best_round(falling_again, 2) == (2, True)
+    assert models.best_round(falling_again, 4) == (9, False)
+    assert models.best_round([3, 2, 1], 50) == (3, False)
+
+
+def test_fits_grow_until_the_loss_stops_falling(spark, monkeypatch):
+    """A short first fit grows by doubling and ends with the same trees as one long fit cut to its best round."""
+    monkeypatch.setattr(models, "FIRST_ROUNDS", 4)
+    rows = models.assemble(spark.range(200).select(
+        (F.col("id") % 10).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("z"),
+        ((F.col("id") % 10 > 4) != (F.col("id") % 13 == 0)).cast("double").alias("_y"), "id"), ["x", "z"]).coalesce(1)
+    train, validation = rows.where("id % 4 > 0").cache(), rows.where("id % 4 = 0").cache()
+    params = models.BoostParams(learning_rate=0.1, max_depth=2, max_rounds=16, patience=5)
+    whole = params.estimator(16).fit(train)
+    best, _ = models.best_round(whole.evaluateEachIteration(validation), 5)
+    found = models.fit_with_patience(train, validation, params)
+    assert found.getNumTrees == best > 1
+    assert found.toDebugString.rstrip().split("\n")[1:] == whole.toDebugString.split(f"  Tree {best} ")[0].rstrip().split("\n")[1:]
+
+
+def test_saved_models_are_found_again(spark, boosted):
+    root = tempfile.mkdtemp(prefix="models-")
+    assert models.load_models(spark, root, models.ThreeClassBoosted.load) is None
+    _, fitted = boosted
+    models.save_models(spark, fitted, root)
+    one = dict(list(fitted.items())[:1])
+    models.save_models(spark, one, root)
+    assert set(models.load_models(spark, root, models.ThreeClassBoosted.load)) == set(one)
