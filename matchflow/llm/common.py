@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchflow.session import checkpoint_root
+from matchflow.session import checkpoint_root, scratch_path
 
 # Rows that one task may have to number at a time; larger groups are split into hash ranges.
 RANKED_TOGETHER = 20_000
@@ -32,6 +32,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """``df`` stored once as ``document``, with a number ``row`` that names each row, also where ids repeat or are null."""
+    path = scratch_path(df.sparkSession, "rows")
+    df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("document")).write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def split_of(doc_id: Column, parts: int) -> Column:
     """A stable number from 0 to ``parts`` - 1 for a document id, from the CRC-32 of its text."""
     return F.crc32(doc_id.cast("string")) % parts

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.common import cut_lineage, read_corpus, whole_groups
+from matchflow.llm.common import cut_lineage, number_rows, read_corpus, whole_groups
 from matchflow.llm.graph import components
 
 SHINGLE_WORDS = 4
@@ -43,12 +43,12 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its fingerprint ``print`` (64 bits in a signed long) of every document."""
+    """The documents with the fingerprint ``print`` (64 bits in a signed long) in place of their ``text``."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", of("text").alias("print"))
+    return docs.select(*[c for c in docs.columns if c != "text"], of("text").alias("print"))
 
 
 def _block_masks(max_bits: int, n: int) -> list[int]:
@@ -150,6 +150,12 @@ def link_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return links
 
 
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints``, a stored table with one row per different ``print``, with the ``root`` that all prints of a component share."""
+    roots = components(link_prints(prints.select("print"), max_bits))
+    return prints.join(roots, F.col("print") == F.col("node"), "left").select(*prints.columns, F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id`` of every document.
 
@@ -158,25 +164,26 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     and are linked like any other. Repeated rows stay repeated; a component whose ids are all null has a null
     id. An empty table gives no rows; other columns are ignored.
     """
-    marked = cut_lineage(fingerprints(docs, words))
+    marked = cut_lineage(fingerprints(docs.select("doc_id", "text"), words))
     prints = cut_lineage(marked.groupBy("print").agg(F.min("doc_id").alias("least")))
-    roots = components(link_prints(prints.select("print"), max_bits))
-    placed = prints.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "least", F.coalesce("root", "print").alias("root"))
+    placed = _rooted(prints, max_bits)
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     by_print = placed.join(named, "root").select("print", "component_id")
     return marked.join(by_print, "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest id stays.
+    """The documents without near copies: exactly one row of each component stays, with all its columns.
 
-    Rows that repeat the id of a document that stays are one document with it and stay too. Documents
-    without an id can't be told apart and stay. All columns are kept.
+    It is the one with the smallest id; rows without an id come last. Among rows that share an id, or have none, the
+    text decides, and equal rows may stand for each other.
     """
-    found = near_duplicates(docs.select("doc_id", "text"), words, max_bits)
-    copies = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    marked = fingerprints(rows.select("row", "document.doc_id", F.xxhash64("document.text").alias("content"), "document.text"), words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content", "row"))
+    prints = cut_lineage(marked.groupBy("print").agg(first.alias("first")))
+    kept = _rooted(prints, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

@@ -96,6 +96,16 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, bucket):
     assert kept == set(least.values())
 
 
+def test_one_row_of_repeated_rows_survives_both_steps(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("twice"), "a"), (1, text("twice"), "a"), (None, text("unnamed"), "b"), (None, text("unnamed"), "c"),
+            (None, text("named"), "d"), (7, text("named"), "e"), (5, text("named"), "f"), (None, text("alone"), "g"), (8, text("alone too"), None)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, DOCS + ", row string").repartition(4))
+    found = sorted(((r.doc_id, r.text) for r in repeats.remove_repeats(kept).collect()), key=repr)
+    assert found == sorted([(1, text("twice")), (None, text("unnamed")), (5, text("named")), (None, text("alone")), (8, text("alone too"))], key=repr)
+    assert kept.columns == ["doc_id", "text", "row"] and {r.row for r in kept.collect()} > {"a", "f", "g", None}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert repeats.find_repeats(empty).count() == 0
