@@ -45,28 +45,44 @@ def fill_exactly(budget: int, lengths: np.ndarray, counts: np.ndarray) -> np.nda
     return taken
 
 
+def _fill(left: int, lengths: np.ndarray, counts: np.ndarray, free: int) -> np.ndarray:
+    """How many documents of each length to take for ``left`` words, of which the knapsack gets at least ``free``.
+
+    Every length first gives its share, rounded down; then the largest lengths that fit are added until not much more than
+    ``free`` and ``EXACT_WORDS`` is missing, or no document fits beside that. So the knapsack's table is bounded by
+    ``free`` and the longest text.
+    """
+    share = max(left - free, 0) / int((lengths * counts).sum())
+    more = np.floor(counts * share).astype(np.int64).clip(0, counts)
+    left -= int((more * lengths).sum())
+    for i in np.argsort(-lengths, kind="stable"):
+        if left <= EXACT_WORDS + free:
+            break
+        extra = min(int(counts[i] - more[i]), (left - EXACT_WORDS // 2 - free) // max(int(lengths[i]), 1))
+        more[i] += max(extra, 0)
+        left -= max(extra, 0) * int(lengths[i])
+    return more + fill_exactly(left, lengths, counts - more) if left > 0 else more
+
+
 def plan_lengths(target: float, lengths: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
     """Whole passes over a source, and how many documents of each length to take once more.
 
-    Every length first gives its share of what the passes leave over, rounded down; then the largest lengths that fit are
-    added until less than ``EXACT_WORDS`` is missing, and the knapsack fills that.
+    Where documents are few and long, shares can leave a gap that nothing fits. Then the knapsack gets more words to
+    choose from, and the fullest plan counts.
     """
     total = int((lengths * counts).sum())
     passes = min(int(target // total), MAX_REPEATS) if total else 0
     left = round(target) - passes * total
-    if passes == MAX_REPEATS or left <= 0:
-        return passes, np.zeros(len(lengths), np.int64)
-    more = np.floor(counts * (left / total)).astype(np.int64).clip(0, counts)
-    left -= int((more * lengths).sum())
-    for i in np.argsort(-lengths, kind="stable"):
-        if left <= EXACT_WORDS:
+    best = np.zeros(len(lengths), np.int64)
+    if passes == MAX_REPEATS or left <= 0 or not total:
+        return passes, best
+    for longest in range(3):
+        more = _fill(left, lengths, counts, longest * int(lengths.max()))
+        if more @ lengths > best @ lengths:
+            best = more
+        if best @ lengths == left:
             break
-        extra = min(int(counts[i] - more[i]), (left - EXACT_WORDS // 2) // max(int(lengths[i]), 1))
-        more[i] += max(extra, 0)
-        left -= max(extra, 0) * int(lengths[i])
-    if 0 < left <= 2 * EXACT_WORDS:
-        more += fill_exactly(left, lengths, counts - more)
-    return passes, more
+    return passes, best
 
 
 def count_words(docs: DataFrame) -> DataFrame:

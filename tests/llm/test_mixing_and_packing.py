@@ -27,6 +27,15 @@ def test_fill_exactly_finds_the_best_sum():
         assert (taken <= counts).all() and int(taken @ lengths) == best
 
 
+@pytest.mark.parametrize("target, documents, best", [
+    (170_000, {150_000: 1, 160_000: 1}, 160_000), (150_000, {100_000: 1, 90_000: 1, 60_000: 1}, 150_000),
+    (150_000, {70_000: 2, 50_000: 2}, 140_000), (2_000_000, {150_000: 5, 400_000: 9, 7: 3}, 1_950_021)])
+def test_few_long_documents_fill_a_target(target, documents, best):
+    lengths, counts = np.array(list(documents)), np.array(list(documents.values()))
+    passes, more = mixing.plan_lengths(target, lengths, counts)
+    assert passes == 0 and (more <= counts).all() and int(more @ lengths) == best
+
+
 def test_mix_reaches_targets(spark):
     r = random.Random(2)
     rows = [(i, " ".join(["w"] * r.randrange(1, 40)), s) for i, s in enumerate(["b"] * 300 + ["a"] * 100 + [None] * 20 + ["c"] * 5)]
