@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.common import cut_lineage, number_in_groups, read_corpus
+from matchflow.llm.common import cut_lineage, number_in_groups, number_rows, read_corpus
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -128,14 +128,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     return weighted.select("source", "source_size", F.least(most, F.col("weight") * unit).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, the words that the mix takes of each document.
-
-    ``taken`` is a whole multiple of ``size``, at most ``MAX_REPEATS`` times it. Which documents are repeated depends only on the
-    seed and the ids, so reruns agree; equal rows may stand for each other. A null source is a source. Texts without words
-    count 0 and give nothing. An empty table gives no rows.
-    """
-    sized = cut_lineage(count_words(docs.select("doc_id", "source", "text")).select("doc_id", "source", "size"))
+def _mix(docs: DataFrame, weights: tuple[float, ...], seed: int) -> DataFrame:
+    """The documents with ``size``, ``source_size``, ``target`` and ``taken`` in place of their texts; see `mix_sources`."""
+    sized = cut_lineage(count_words(docs).withColumn("content", F.xxhash64("text")).drop("text"))
     targets = cut_lineage(source_targets(sized, weights))
     lengths = sized.filter("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
@@ -149,19 +144,28 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     plans = (lengths.join(targets, same(lengths, targets)).select(lengths["source"], "size", "n", "target")
              .groupBy("source").applyInPandas(plan, "source string, size long, passes long, more long"))
     plans = cut_lineage(plans).select(F.col("source").alias("_source"), F.col("size").alias("_size"), "passes", "more")
-    ranked = number_in_groups(sized, ["source", "size"], ["doc_id"], seed)
+    ranked = number_in_groups(sized, ["source", "size"], ["doc_id", "content"], seed)
     chosen = (ranked.join(plans, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
               .withColumn("taken", F.coalesce(F.col("size") * (F.col("passes") + (F.col("rank") <= F.col("more")).cast("long")), F.lit(0))))
-    return (chosen.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+    return chosen.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, the words that the mix takes of each document.
+
+    ``taken`` is a whole multiple of ``size``, at most ``MAX_REPEATS`` times it. Which documents are repeated depends only on the
+    seed, the ids and the texts, so reruns agree; equal rows may stand for each other. A null source is a source. Texts without
+    words count 0 and give nothing. An empty table gives no rows.
+    """
+    return _mix(docs.select("doc_id", "source", "text"), weights, seed).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """The documents of the mix with all their columns, each as many times as it is taken."""
-    copies = (mix_sources(docs, weights, seed).filter("taken > 0").groupBy("doc_id")
-              .agg(F.max(F.expr("taken DIV size")).cast("int").alias("_copies")).withColumnRenamed("doc_id", "_id"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    """The documents of the mix with all their columns, each row as many times as it is taken."""
+    rows = number_rows(docs)
+    copies = (_mix(rows.select("row", "document.doc_id", "document.source", "document.text"), weights, seed).filter("taken > 0")
+              .select("row", F.expr("taken DIV size").cast("int").alias("copies")))
+    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

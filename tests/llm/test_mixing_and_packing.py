@@ -67,6 +67,18 @@ def test_mix_reaches_targets(spark):
     assert all(copies[f.doc_id] * f.size >= f.taken for f in found)
 
 
+def test_rows_with_shared_or_missing_ids_are_taken_one_by_one(spark):
+    r = random.Random(9)
+    rows = [(r.choice([None, None, 7, i]), " ".join(["w"] * r.randrange(1, 40)) + f" {i}", s) for i, s in enumerate(["a"] * 300 + ["b"] * 100 + ["c"] * 200)]
+    docs = spark.createDataFrame([(*x, 5) for x in rows], DOCS + ", copies int").repartition(3)
+    targets = {s.source: s.target for s in mixing.source_targets(mixing.count_words(docs)).collect()}
+    mixed, words = mixing.mixed_documents(docs).collect(), collections.Counter()
+    for d in mixed:
+        words[d.source] += len(d.text.split())
+    assert all(abs(words[s] - t) <= 1 for s, t in targets.items())
+    assert max(collections.Counter(d.text for d in mixed).values()) <= 3 and mixed[0].copies == 5
+
+
 def test_shortest_pack_first_holds_every_piece():
     r = random.Random(4)
     counts = {n: r.randrange(1, 50) for n in r.sample(range(1, 65), 25)}
