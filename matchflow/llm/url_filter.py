@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from matchflow.llm.common import cut_lineage, read_corpus
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block")]
 DAMPING = 0.85
-ROUNDS = 20
+# Ranks are settled when none grows by more than this share of itself.
+TOLERANCE = 1e-6
 # A host is blocked if its distrust is above its trust by this factor.
 MARGIN = 1.0
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
@@ -49,23 +52,30 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def page_rank(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def page_rank(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int | None = None) -> DataFrame:
     """Personalised PageRank: ``host`` and ``rank`` of all that is reached from the ``seeds`` (``host``, ``share``).
 
-    Each round passes the damped rank on along the links, by weight, and adds the seeds' share.
+    Each round passes the damped rank on along the links, by weight, and adds the seeds' share. Ranks only
+    grow, so it ends when no new host is reached and all ranks are settled, or after ``rounds`` if given.
     """
     out = links.groupBy("src").agg(F.sum("weight").alias("total"))
     edges = cut_lineage(links.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("part")))
     base = seeds.select("host", (F.col("share") * (1 - damping)).alias("rank"))
-    ranks = base
-    for _ in range(0 if edges.isEmpty() else rounds):
+    if edges.isEmpty():
+        return base
+    ranks, none = base, F.lit(0.0)
+    for _ in itertools.count() if rounds is None else range(rounds):
         passed = edges.join(ranks, F.col("src") == F.col("host")).select(
             F.col("dst").alias("host"), (F.col("part") * F.col("rank") * damping).alias("rank"))
-        ranks = cut_lineage(base.union(passed).groupBy("host").agg(F.sum("rank").alias("rank")))
-    return ranks
+        before = ranks.select("host", none.alias("rank"), F.col("rank").alias("before"))
+        ranks = cut_lineage(base.union(passed).select("host", "rank", none.alias("before")).union(before)
+                            .groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")))
+        if ranks.filter(F.col("rank") - F.col("before") > F.col("rank") * TOLERANCE).isEmpty():
+            break
+    return ranks.select("host", "rank")
 
 
-def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, rounds: int = ROUNDS, margin: float = MARGIN) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, rounds: int | None = None, margin: float = MARGIN) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the host's ``trust`` and ``distrust``.
 
     The longest rule that fits decides. Elsewhere the host does: trust flows along links from hosts of whose pages rules allow at least

@@ -110,6 +110,12 @@ def test_url_rules_and_links(spark):
                      9: ("plain.org", "/a/b", None, "allow"), 10: ("example.com", "", None, "block")}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = [(0, "http://a.net/es/1", "")] + [(i, f"http://h{i}.org/", f'<a href="http://{f"h{i - 1}.org" if i > 1 else "a.net"}/">x</a>') for i in range(1, 26)]
+    found = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 26 and {r.verdict for r in found} == {"block"}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><div class="masthead">Daily News</div></header>
 <nav><ul><li><a href="/">Home</a></li><li><a href="/s">Sport</a></li></ul></nav><div class="cookie notice"><p>We use cookies.</p></div>
 <article><h1>Rain &amp; wind</h1><p>It rained <b>all</b>
