@@ -129,3 +129,8 @@ def test_main_text_of_an_unknown_layout(spark, corpus):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "u", "", "x")], "page_id long, url string, html string, text string")
     found = {r.page_id: r.text for r in main_text.extract_text(pages, labeller).collect()}
     assert found == {1: "Rain & wind It rained all day in the valley and the river rose. Nobody was hurt, the mayor said on Monday. More rain is expected.", 2: "", 3: ""}
+
+
+def test_text_after_a_closed_icon_is_read():
+    page = '<p>Before <svg class="icon"/> after</p><svg viewBox="0 0 1 1"><text>drawn</text></svg><p>Next</p>'
+    assert [b.text for b in main_text.read_blocks(page)] == ["Before after", "Next"]
