@@ -80,12 +80,12 @@ def search(tree: BallTree, vectors: np.ndarray, ids: np.ndarray, query: np.ndarr
     return best
 
 
-def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and the vector as whole numbers, floor(scale * x); without null, non-finite or empty vectors."""
+def quantise(vectors: DataFrame, scale: int = SCALE, *keep: str) -> DataFrame:
+    """``vec_id``, the columns of ``keep`` and the vector as whole numbers, floor(scale * x); without null, non-finite or empty vectors."""
     x = F.transform("embedding", lambda v: v.cast("double"))
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     return (vectors.filter(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~bad)
-            .select("vec_id", F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("x"), F.size("embedding").alias("dims")))
+            .select("vec_id", *keep, F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("x"), F.size("embedding").alias("dims")))
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
