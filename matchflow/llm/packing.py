@@ -12,6 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +39,30 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_TEXT: len(ranks)})
 
 
+@cache
+def _load_slow_tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text.
+
+    The fast tokenizer gives up on about a million white-space characters in a row; such texts are read by the slower one of the JSON
+    file that lies beside the rank file and gives the same ids.
+    """
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_load_slow_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def _cut(path: str, size: int):
     """Tokenize texts and cut them into whole sequences and a rest, whose ids are kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(path).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text, share in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                ids = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(path, text or ""), END_ID).astype("<u4")
                 for at in range(0, len(ids), size):
                     piece = ids[at:at + size].tobytes()
                     length = len(piece) // 4
@@ -169,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS) -> D
     Every document is its ids and an end id. Documents longer than a sequence are cut into whole sequences and a rest. Rests
     are packed by their lengths; the gaps that are left are filled by cutting the rests of a small share of the documents,
     so only sequences whose length is a power of two are shorter than ``size``. ``tokenizer`` is the path of a rank file that all
-    workers can read. Null texts are empty and hold the end id only. Repeated rows are packed once each; an empty
+    workers can read, with the JSON file of the same tokenizer beside it. Null texts are empty and hold the end id only. Repeated rows are packed once each; an empty
     table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession

@@ -116,3 +116,16 @@ def test_packing_is_gapless_and_keeps_all_ids(spark, n):
             end += length
         assert end == 128 or end & (end - 1) == 0
     assert sorted(sequences) == list(range(len(sequences)))
+
+
+def test_a_million_white_space_characters_are_packed(spark):
+    rows = [(1, "a" + " " * 1_100_000 + "b"), (2, "\n" * 1_100_000), (3, "short")]
+    path = packing.default_tokenizer()
+    found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
+    for doc_id, text in rows:
+        ids = np.array(plain.encode(text, add_special_tokens=False).ids + [1], "<u4")
+        pieces = sorted((r for r in found if r.doc_id == doc_id), key=lambda r: r.start)
+        assert [r.start for r in pieces] == np.cumsum([0] + [r.length for r in pieces])[:-1].tolist()
+        assert sum(r.length for r in pieces) == len(ids) == pieces[0].doc_tokens
+        assert all(zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32 for r in pieces)
