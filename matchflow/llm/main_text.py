@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.common import bounded_sample, read_corpus
 
-PATH_FEATURES, WORD_FEATURES = 96, 16
+PATH_FEATURES, FIRST_WORD_FEATURES, WORD_FEATURES = 96, 16, 32
+# Besides those, a block has its length, the share of links, whether it ends a sentence, and its depth.
+FEATURES = PATH_FEATURES + FIRST_WORD_FEATURES + WORD_FEATURES + 4
 HIDDEN = 20
 # Pages whose blocks the training pages are made of, and how many of those there are.
 FIT_PAGES, MADE_PAGES = 300, 1_200
 BATCH_BLOCKS = 20_000
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>)|textarea|select|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+# The inside of a tag: a quote opens a value only after an equals sign. Nothing in it is read twice, whatever follows.
+_INSIDE_TAG = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg(?!{_INSIDE_TAG}(?<=/)>)|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
+                    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_INSIDE_TAG})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -105,12 +110,14 @@ def _path_vector(path: tuple[str, ...], known: dict) -> np.ndarray:
 
 def vectors(blocks: list[Block], known: dict) -> np.ndarray:
     """One row for each block."""
-    out = np.zeros((len(blocks), PATH_FEATURES + WORD_FEATURES + 4), np.float32)
+    out = np.zeros((len(blocks), FEATURES), np.float32)
     for row, block in zip(out, blocks):
         row[:PATH_FEATURES] = _path_vector(block.path, known)
         words = block.text.split(" ")
-        for word in words[:8]:
-            row[PATH_FEATURES + _slot(word.lower(), WORD_FEATURES)] += 0.1
+        slots = np.array([_slot(word.lower(), FIRST_WORD_FEATURES * WORD_FEATURES) for word in words])
+        # All words by their share, and the first ones again, as menus and notices open alike.
+        row[PATH_FEATURES:PATH_FEATURES + FIRST_WORD_FEATURES] = 0.1 * np.bincount(slots[:8] % FIRST_WORD_FEATURES, minlength=FIRST_WORD_FEATURES)
+        row[PATH_FEATURES + FIRST_WORD_FEATURES:-4] = np.bincount(slots // FIRST_WORD_FEATURES, minlength=WORD_FEATURES) / (len(words) + 8)
         row[-4:] = np.log1p(len(words)) / 4, min(block.linked / len(block.text), 1), block.text[-1] in ".!?", len(block.path) / 10
     return out
 
@@ -258,7 +265,7 @@ def fit_labeller(pages: DataFrame, limit: int = FIT_PAGES, made: int = MADE_PAGE
     articles = [a for a in articles if a] or [["Text of an article."]]
     random, known = np.random.default_rng(9), {}
     examples = [made_page(random, articles, others or ["Menu"]) for _ in range(made)]
-    labeller = Labeller(PATH_FEATURES + WORD_FEATURES + 4)
+    labeller = Labeller(FEATURES)
     labeller.fit([(vectors(blocks, known), labels) for blocks, labels in examples])
     return labeller
 

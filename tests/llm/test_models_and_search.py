@@ -134,3 +134,18 @@ def test_main_text_of_an_unknown_layout(spark, corpus):
 def test_text_after_a_closed_icon_is_read():
     page = '<p>Before <svg class="icon"/> after</p><svg viewBox="0 0 1 1"><text>drawn</text></svg><p>Next</p>'
     assert [b.text for b in main_text.read_blocks(page)] == ["Before after", "Next"]
+
+
+def test_stray_quotes_in_tags_hide_no_text():
+    texts = lambda page: [b.text for b in main_text.read_blocks(page)]
+    assert texts("<p class=x'>It rained.</p><p>It's over.</p><p>Last.</p>") == ["It rained.", "It's over.", "Last."]
+    assert texts('<p class=x">First</p><p title="a > b" id=\'c\'>Second</p><p a= "x>y">Third') == ["First", "Second", "Third"]
+    assert len(texts("<p class=x' \"a>word</p>" * 100_000)) == 100_000
+    assert texts("<svg a='1' b=\"2\" " + "c='3' " * 5_000 + "><text>drawn</text></svg><p>seen") == ["seen"]
+    assert texts('<svg ' + 'a="' * 50_001 + '<p>x') == []
+
+
+def test_every_word_of_a_block_counts():
+    block = lambda last: main_text.Block("word " * 300 + last, ("html", "div"), 0)
+    one, other = main_text.vectors([block("notice"), block("story")], {})
+    assert (one != other).any()
