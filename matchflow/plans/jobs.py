@@ -350,19 +350,18 @@ def league_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_match_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Stream the match crawls into the latest-crawl match table (restartable)."""
-    root = kept_path(spark, base, "match_refresh")
-    table = snapshots.refresh_matches(spark, base, f"{root}/table", f"{root}/checkpoint",
-                                      pattern="match_records.parquet")
+    root = kept_path(spark, base, "match_stream")
+    table = snapshots.refresh_matches(spark, snapshots.stream_path(base, "match_records"),
+                                      f"{root}/table", f"{root}/checkpoint")
     return table.select("match_date", "home_team", "away_team", "season", "league", "home_score",
                         "away_score", "round", "crawled_at")
 
 
 def stream_prediction_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the prediction writes into the current predictions table (restartable)."""
-    root = kept_path(spark, base, "prediction_stream")
+    root = kept_path(spark, base, "prediction_write_stream")
     table = snapshots.upsert_predictions_stream(
-        spark, base, f"{root}/table", f"{root}/checkpoint",
-        pattern="prediction_writes.parquet")
+        spark, snapshots.stream_path(base, "prediction_writes"), f"{root}/table", f"{root}/checkpoint")
     return table.select("match_date", "home_team", "away_team", "prediction_model",
                         "home_win_prob", "draw_prob", "away_win_prob", "season",
                         "prediction_timestamp")
@@ -370,10 +369,9 @@ def stream_prediction_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_league_table(spark: SparkSession, base: str) -> DataFrame:
     """Live league tables maintained from the streamed match crawls."""
-    root = kept_path(spark, base, "live_tables")
-    return snapshots.live_league_tables(spark, base, f"{root}/matches", f"{root}/tables",
-                                        f"{root}/checkpoint",
-                                        pattern="match_records.parquet")
+    root = kept_path(spark, base, "league_table_stream")
+    return snapshots.live_league_tables(spark, snapshots.stream_path(base, "match_records"),
+                                        f"{root}/matches", f"{root}/tables", f"{root}/checkpoint")
 
 
 # --- cleaning pipeline and export ----------------------------------------------

@@ -1,12 +1,12 @@
 """Incremental ingestion with Structured Streaming.
 
-Crawled rows arrive as files.  Each micro-batch (``foreachBatch``) keeps the
-newest row per key and adds those rows to the partitions they belong to.
-Nothing stored is ever replaced or removed, and readers take the newest row
-of every key over all partitions.  So a stop at any point loses nothing, a batch
-that is replayed changes nothing, rows may arrive in any order, and a match whose
-league or season is corrected leaves no second row behind.  The stream's
-checkpoint makes a restart go on with the files that are not done yet.
+Crawled rows arrive as files.  Each micro-batch (``foreachBatch``) keeps the newest row per key and
+adds those rows as a new segment, partitioned like the table.  Nothing stored is ever replaced or
+removed, and readers take the newest row of every key over all segments.  So a stop at any point
+loses nothing, a batch that is replayed changes nothing, rows may arrive in any order, and a match
+whose league or season is corrected leaves no second row behind.  After every run, segments that have
+piled up are folded into one without the rows that newer ones outdate.  The stream's checkpoint makes
+a restart go on with the files that are not done yet.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from matchflow.schemas import MATCH_KEY, MATCH_RECORDS, PREDICTION_KEY, PREDICTI
 from matchflow.sources.dedup import latest_per_key
 from matchflow.sources.matches import MATCHES_SQL, has_match_key, store_partitioned
 from matchflow.sources.predictions import PREDICTIONS_SQL
+from matchflow.sources.segments import Segments
+
+# Segments of one level that are folded into one of the next.
+FOLDED_TOGETHER = 8
 
 
 class LatestTable:
@@ -31,25 +35,31 @@ class LatestTable:
 
     def __init__(self, path: str, schema: T.StructType, key: list[str], order: list[str],
                  partition_cols: list[str]):
-        self.path, self.schema, self.key, self.order = path, schema, key, order
+        self.segments = Segments(path, schema)
+        self.columns, self.key, self.order = schema.fieldNames(), key, order
         self.partition_cols = partition_cols
 
-    def _written(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The newest row of every key; ``where`` restricts the rows read and may use key columns only."""
+        return latest_per_key(self.segments.read(spark, where=where), self.key, self.order)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return latest_per_key(self._written(spark), self.key, self.order)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        fresh = latest_per_key(rows.select(*self.columns), self.key, self.order)
+        store_partitioned(fresh, path, self.partition_cols, 4, self.key, mode="append")
 
     def add(self, batch: DataFrame) -> None:
-        """Store the newest row per key of one batch; only the partitions of these rows get files."""
-        fresh = latest_per_key(batch.select(*self.schema.fieldNames()), self.key, self.order)
-        store_partitioned(fresh, self.path, self.partition_cols, 4, self.key, mode="append")
+        """Store the newest row per key of one batch."""
+        self._write(batch, self.segments.new())
+
+    def compact(self, spark: SparkSession, together: int = FOLDED_TOGETHER) -> list[str]:
+        """Fold segments that have piled up; rows that newer ones in them outdate are left out."""
+        return self.segments.fold(spark, self._write, together)
 
-    def touched(self, batch: DataFrame) -> DataFrame:
+    def touched(self, batch: DataFrame, where: Column | None = None) -> DataFrame:
         """Partitions that hold a row, newest or not, of any key in ``batch`` (after it was added)."""
         keys = batch.select(*self.key).distinct()
         same = reduce(Column.__and__, [F.col(f"w.{k}").eqNullSafe(F.col(f"k.{k}")) for k in self.key])
-        return (self._written(batch.sparkSession).alias("w").join(keys.alias("k"), same, "left_semi")
+        return (self.segments.read(batch.sparkSession, where=where).alias("w").join(keys.alias("k"), same, "left_semi")
                 .select(*self.partition_cols).distinct())
 
 
@@ -62,10 +72,18 @@ def predictions_table(path: str) -> LatestTable:
                        ["season", "prediction_model"])
 
 
+def stream_path(base: str, name: str) -> str:
+    """An input table for a stream, whether it is one Parquet file or a folder of them.
+
+    Streams accept a single file only if a pattern finds it, so the last letter is one.
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
                on_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None,
                pattern: str | None = None) -> None:
-    """Process every file that has arrived in the folder ``source``, then stop.
+    """Process every file that has arrived in ``source`` (a folder or a pattern), then stop.
 
     ``pattern`` restricts the file names read (a glob).  ``trigger(availableNow
     =True)`` turns the stream into a restartable incremental batch job: the
@@ -93,6 +111,7 @@ def refresh_matches(spark: SparkSession, source: str, table_path: str, checkpoin
         table.add(batch.where(has_match_key(batch)))
 
     run_stream(spark, source, MATCH_RECORDS, checkpoint, on_batch, max_files_per_trigger, pattern)
+    table.compact(spark)
     return table.read(spark)
 
 
@@ -107,6 +126,7 @@ def upsert_predictions_stream(spark: SparkSession, source: str, table_path: str,
 
     run_stream(spark, source, PREDICTION_WRITES, checkpoint, on_batch, max_files_per_trigger,
                pattern)
+    table.compact(spark)
     return table.read(spark)
 
 
@@ -124,28 +144,37 @@ def live_league_tables(spark: SparkSession, source: str, matches_path: str, tabl
 
     Each batch first updates the latest-crawl match table (so a re-crawl
     replaces a result instead of adding to it), then computes the tables
-    of exactly the league-seasons it touched from the stored matches.  They are added with the time of
-    the update; readers take the newest one of each league-season.  A league-season that lost its last
-    match to a correction gets an update with no team, which hides its old table.
+    of exactly the league-seasons it touched from the stored matches of those seasons.  They are added
+    with the time of the update; readers take the newest one of each league-season.  A league-season
+    that lost its last match to a correction gets an update with no team, which hides its old table.
     """
     matches = matches_table(matches_path)
     season = ["league", "season"]
     schema = T.StructType([*LEAGUE_TABLE_SCHEMA.fields, T.StructField("updated", T.LongType())])
+    tables = Segments(tables_path, schema)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy(*season).agg(F.max("updated").alias("updated")), [*season, "updated"])
+
+    def store(rows: DataFrame, path: str) -> None:
+        store_partitioned(newest(rows), path, season, 1, ["league"], mode="append")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(has_match_key(batch))
         matches.add(valid)
-        touched = matches.touched(valid).checkpoint()
-        tables = league_table(matches.read(spark).join(touched, season, "left_semi"))
-        updates = touched.join(tables, season, "left").select(
-            *LEAGUE_TABLE_SCHEMA.fieldNames(), F.lit(time.time_ns()).alias("updated"))
-        store_partitioned(updates, tables_path, season, 1, ["league"], mode="append")
+        # The season is part of a match's key, so matches of other seasons can't change these tables. A few names.
+        seasons = [r["season"] for r in valid.select("season").distinct().collect()]
+        same = F.col("season").isin([s for s in seasons if s is not None])
+        same = same | F.col("season").isNull() if None in seasons else same
+        touched = matches.touched(valid, same).checkpoint()
+        fresh = league_table(matches.read(spark, same).join(touched, season, "left_semi"))
+        store(touched.join(fresh, season, "left").select(
+            *LEAGUE_TABLE_SCHEMA.fieldNames(), F.lit(time.time_ns()).alias("updated")), tables.new())
 
     run_stream(spark, source, MATCH_RECORDS, checkpoint, on_batch, max_files_per_trigger, pattern)
-    stored = spark.read.schema(schema).parquet(tables_path)
-    newest = stored.groupBy(*season).agg(F.max("updated").alias("updated"))
-    return (stored.join(newest, [*season, "updated"]).where(F.col("team").isNotNull())
-            .select(*LEAGUE_TABLE_SCHEMA.fieldNames()))
+    matches.compact(spark)
+    tables.fold(spark, store, FOLDED_TOGETHER)
+    return newest(tables.read(spark)).where(F.col("team").isNotNull()).select(*LEAGUE_TABLE_SCHEMA.fieldNames())
 
 
 # --- DuckDB references: the final tables equal the batch loaders' output ----
