@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, history, odds,
                                  profiling, results, standings, team_rows)
-from matchflow.operators import coverage, models
+from matchflow.operators import backtest, coverage, models, tuning
 from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs, preprocess, training
@@ -24,6 +24,7 @@ from matchflow.sources import match_csv
 from matchflow.sources import matches as match_source
 from matchflow.sources import predictions as prediction_source
 from matchflow.sources.pages import extract as pages
+from matchflow.sources.segments import Segments
 from matchflow.sources.squads import load_squads as load_squads_op
 from matchflow.sources.stored import latest_snapshot, new_snapshot
 from matchflow.sources.tables import read_table
@@ -464,26 +465,38 @@ def score_matches(spark: SparkSession, base: str) -> DataFrame:
     return scored
 
 
-def grid_search(spark: SparkSession, base: str, grid: dict[str, list] = models.GRID, rounds: int = 100,
+def grid_search(spark: SparkSession, base: str, grid: dict[str, list] = tuning.GRID, rounds: int = tuning.ROUNDS,
                 force: bool = False) -> DataFrame:
-    """Cross-validated accuracy of all candidates per league; later fits use the best parameters.
+    """Cross-validated accuracy of all candidates per league; league models use the best settings later.
 
-    A saved search is returned as it is unless ``force`` asks for a new one.
+    A search that was stopped goes on where it was, and a finished one is returned as it is; ``force``
+    starts a new one.
     """
-    root = kept_path(spark, base, "grid_search")
-    path = latest_snapshot(spark, root)
-    if force or path is None:
-        data = _model_inputs(spark, base)
-        search = models.grid_search(data.rows, data.leagues(), grid, rounds=rounds)
-        path = new_snapshot(root)
-        search.write.parquet(path)
-        models.save_params(spark, models.best_params(spark.read.parquet(path)),
+    root = kept_path(spark, base, "tuning")
+    path = None if force else latest_snapshot(spark, root, "segments")
+    store = Segments(path or new_snapshot(root), tuning.SCORES)
+    known = store.names(spark)
+    train = _model_inputs(spark, base).rows.where(F.col("split") == "train")
+    scores = tuning.search(train, features.FEATURES, store, grid, rounds)
+    if store.names(spark) != known:
+        models.save_params(spark, {league: models.BoostParams(**best) for league, best in tuning.best_settings(scores).items()},
                            new_snapshot(kept_path(spark, base, "best_params")))
-    return spark.read.parquet(path)
+    return scores
 
 
 def param_effects(spark: SparkSession, base: str) -> DataFrame:
-    return models.param_effects(grid_search(spark, base))
+    """What each value of each setting does to the accuracy."""
+    return tuning.param_effects(grid_search(spark, base))
+
+
+def depth_rate_table(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy by tree depth and learning rate."""
+    return tuning.depth_rate_table(grid_search(spark, base))
+
+
+def backtest_seasons(spark: SparkSession, base: str) -> DataFrame:
+    """How well each past season would have been predicted from the ones before it."""
+    return backtest.backtest_seasons(_model_inputs(spark, base).rows, features.FEATURES)
 
 
 def _metrics(test: DataFrame) -> DataFrame:
