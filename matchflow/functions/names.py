@@ -22,7 +22,9 @@ def clean_name_series(names: pd.Series) -> pd.Series:
 
 @pandas_udf(T.StringType())
 def _clean_name_udf(names: pd.Series) -> pd.Series:
-    return clean_name_series(names)
+    # Lineups repeat the same names again and again; each is cleaned once a batch.
+    codes, distinct = pd.factorize(names.fillna(""))
+    return clean_name_series(pd.Series(distinct, dtype=object)).take(codes).reset_index(drop=True)
 
 
 def clean_name(col) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.columns import comma_names, lineup_names, season_start_year
+from matchflow.functions.columns import comma_names, league_key, lineup_names, season_start_year
 from matchflow.functions.names import clean_name
+from matchflow.operators.standings import LEAGUE_TABLE_SQL
 from matchflow.schemas import MATCH_KEY
 from matchflow.sources.matches import MATCHES_SQL
 from matchflow.sources.squads import SQUADS_SQL
@@ -58,12 +59,23 @@ def player_value_lookup(squads_with_crawl: DataFrame) -> DataFrame:
             .select("clean_name", F.col("season").cast("int"), F.col("w.market_value_eur")))
 
 
-def squad_value_features(matches: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Sum of the starters' looked-up market values per match and side (0 if unknown)."""
+def squad_value_features(matches: DataFrame, lookup: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Sum of the starters' looked-up market values per match and side (0 if unknown).
+
+    With ``links`` (season, team, player, market_value_eur) a starter whom ``lookup`` doesn't know has the value
+    of the player of the same team's squad that the name is linked to.
+    """
     starters = lineup_players(matches).select(
         *MATCH_KEY, "side", clean_name("player_name").alias("clean_name"),
         season_start_year("season").alias("year"))
-    valued = starters.join(lookup.withColumnRenamed("season", "year"), ["clean_name", "year"], "left")
+    valued = starters.join(lookup.withColumnRenamed("season", "year").withColumn("known", F.lit(True)),
+                           ["clean_name", "year"], "left")
+    if links is not None:
+        spelled = links.where("market_value_eur IS NOT NULL").select(
+            "season", "team", F.col("player").alias("clean_name"), F.col("market_value_eur").alias("linked"))
+        team = F.when(F.col("side") == "home", F.col("home_team")).otherwise(F.col("away_team"))
+        valued = (valued.withColumn("team", team).join(spelled, ["season", "team", "clean_name"], "left")
+                  .withColumn("market_value_eur", F.when(F.col("known"), F.col("market_value_eur")).otherwise(F.col("linked"))))
     v = F.coalesce(F.col("market_value_eur"), F.lit(0.0))
     sums = valued.groupBy(*MATCH_KEY).agg(
         F.sum(F.when(F.col("side") == "home", v).otherwise(0.0)).alias("hv"),
@@ -73,11 +85,25 @@ def squad_value_features(matches: DataFrame, lookup: DataFrame) -> DataFrame:
                     F.coalesce("av", F.lit(0.0)).alias("away_squad_value")))
 
 
+def squad_value_returns(table: DataFrame, squads: DataFrame) -> DataFrame:
+    """Each club's place by squad value next to its place in the league ``table``.
+
+    ``places_gained`` is positive for clubs that finish better than their squad's value suggests.
+    """
+    values = squads.groupBy("team", league_key("league").alias("league"), F.col("season").cast("string").alias("year")).agg(
+        F.sum("market_value_eur").alias("squad_value_eur"))
+    valued = table.withColumn("year", F.substring("season", 1, 4)).join(values, ["team", "league", "year"], "left")
+    order = Window.partitionBy("league", "season").orderBy(F.desc_nulls_last("squad_value_eur"), "team")
+    return (valued.withColumn("value_rank", F.row_number().over(order))
+            .select("league", "season", "team", "squad_value_eur", "value_rank", "position", "points",
+                    (F.col("value_rank") - F.col("position")).alias("places_gained")))
+
+
 # --- DuckDB references -----------------------------------------------------
 
-_CLEAN = "lower(trim(regexp_replace(strip_accents({x}), '[^A-Za-z\\s]', '', 'g')))"
+CLEAN_SQL = "lower(trim(regexp_replace(strip_accents({x}), '[^A-Za-z\\s]', '', 'g')))"
 
-_STARTERS_SQL = f"""
+STARTERS_SQL = f"""
 m AS ({MATCHES_SQL}),
 sl AS (
   SELECT match_date, home_team, away_team, season, 'home' AS side,
@@ -94,10 +120,10 @@ lp AS (
          generate_subscripts(l, 1)::INT AS slot, unnest(l) AS player_name FROM sl)
 """
 
-LINEUP_PLAYERS_SQL = f"WITH {_STARTERS_SQL} SELECT * FROM lp"
+LINEUP_PLAYERS_SQL = f"WITH {STARTERS_SQL} SELECT * FROM lp"
 
 CLEAN_PLAYER_NAMES_SQL = f"""
-WITH {_STARTERS_SQL},
+WITH {STARTERS_SQL},
 bench AS (
   SELECT unnest(list_filter(list_transform(string_split(home_missing, ','), lambda x: trim(x)), lambda x: x <> '')) AS player_name
   FROM m WHERE home_missing IS NOT NULL
@@ -107,12 +133,12 @@ bench AS (
 n AS (
   SELECT player_name FROM squad_players WHERE player_name IS NOT NULL
   UNION SELECT player_name FROM lp UNION SELECT player_name FROM bench)
-SELECT player_name, {_CLEAN.format(x='player_name')} AS clean_name FROM n
+SELECT player_name, {CLEAN_SQL.format(x='player_name')} AS clean_name FROM n
 """
 
 PLAYER_VALUE_LOOKUP_SQL = f"""
 WITH sq AS ({SQUADS_SQL}),
-c AS (SELECT *, {_CLEAN.format(x='player_name')} AS clean_name FROM sq),
+c AS (SELECT *, {CLEAN_SQL.format(x='player_name')} AS clean_name FROM sq),
 r AS (SELECT *, row_number() OVER (PARTITION BY clean_name, season
                                    ORDER BY crawled_at DESC, market_value_eur DESC NULLS LAST, team) AS k
       FROM c WHERE clean_name <> '')
@@ -120,9 +146,9 @@ SELECT clean_name, season::INT AS season, market_value_eur FROM r WHERE k = 1
 """
 
 SQUAD_VALUE_FEATURES_SQL = f"""
-WITH {_STARTERS_SQL},
+WITH {STARTERS_SQL},
 sq AS ({SQUADS_SQL}),
-c AS (SELECT *, {_CLEAN.format(x='player_name')} AS clean_name FROM sq),
+c AS (SELECT *, {CLEAN_SQL.format(x='player_name')} AS clean_name FROM sq),
 r AS (SELECT *, row_number() OVER (PARTITION BY clean_name, season
                                    ORDER BY crawled_at DESC, market_value_eur DESC NULLS LAST, team) AS k
       FROM c WHERE clean_name <> ''),
@@ -130,7 +156,7 @@ lk AS (SELECT clean_name, season, market_value_eur FROM r WHERE k = 1),
 v AS (
   SELECT lp.match_date, lp.home_team, lp.away_team, lp.season, lp.side,
          coalesce(lk.market_value_eur, 0) AS val
-  FROM lp LEFT JOIN lk ON lk.clean_name = {_CLEAN.format(x='lp.player_name')}
+  FROM lp LEFT JOIN lk ON lk.clean_name = {CLEAN_SQL.format(x='lp.player_name')}
                       AND lk.season = substr(lp.season, 1, 4)::INT)
 SELECT m.match_date, m.home_team, m.away_team, m.season,
        coalesce((SELECT sum(val) FROM v WHERE v.match_date = m.match_date AND v.home_team = m.home_team
@@ -141,3 +167,12 @@ SELECT m.match_date, m.home_team, m.away_team, m.season,
          AS away_squad_value
 FROM m
 """
+
+SQUAD_VALUE_RETURNS_SQL = f"""
+WITH t AS ({LEAGUE_TABLE_SQL}),
+v AS (SELECT team, replace(lower(league), ' ', '') AS league, season::VARCHAR AS year, sum(market_value_eur) AS squad_value_eur
+      FROM ({SQUADS_SQL}) GROUP BY ALL),
+r AS (SELECT t.*, squad_value_eur, row_number() OVER (PARTITION BY t.league, t.season ORDER BY squad_value_eur DESC NULLS LAST, t.team)::INT AS value_rank
+      FROM t LEFT JOIN v ON v.team = t.team AND v.league = t.league AND v.year = substr(t.season, 1, 4))
+SELECT league, season, team, squad_value_eur, value_rank, position, points, value_rank - position AS places_gained FROM r
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, history, odds,
                                  profiling, results, standings, team_rows)
-from matchflow.operators import backtest, coverage, models, tuning
+from matchflow.operators import backtest, coverage, models, name_links, second_source, tuning
 from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs, preprocess, training
@@ -241,10 +241,24 @@ def player_value_lookup(spark: SparkSession, base: str) -> DataFrame:
     return _lookup(spark, base)
 
 
-def squad_value_features(spark: SparkSession, base: str) -> DataFrame:
-    """Lineup values per match; also updates the stored feature table with both columns."""
+def lineup_player_links(spark: SparkSession, base: str) -> DataFrame:
+    """Which player of the squad list each lineup name means, spelled alike or not."""
+    return name_links.link_players(inputs.matches(spark, base, inputs.LINEUPS), inputs.squads(spark, base))
+
+
+def squad_value_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Which clubs finish above or below what their squads are worth."""
+    return squad_ops.squad_value_returns(league_table(spark, base), inputs.squads(spark, base))
+
+
+def squad_value_features(spark: SparkSession, base: str, other_spellings: bool = False) -> DataFrame:
+    """Lineup values per match; also updates the stored feature table with both columns.
+
+    ``other_spellings`` also values starters whose names the team's squad list spells differently.
+    """
     matches = inputs.matches(spark, base)
-    values = squad_ops.squad_value_features(matches, _lookup(spark, base))
+    links = lineup_player_links(spark, base) if other_spellings else None
+    values = squad_ops.squad_value_features(matches, _lookup(spark, base), links)
     out = scratch_path(spark, "squad_values")
     values.write.mode("overwrite").parquet(out)
     stored = spark.read.parquet(out)
@@ -291,6 +305,18 @@ def team_means(spark: SparkSession, base: str) -> DataFrame:
     return coverage.team_means(pages.extract_standings(inputs.web_pages(spark, base)))
 
 
+def consolidated_results(spark: SparkSession, base: str) -> DataFrame:
+    """One result for every match, from both crawled sites."""
+    return second_source.consolidated_results(inputs.matches(spark, base, inputs.RESULTS),
+                                              pages.extract_results(inputs.web_pages(spark, base)))
+
+
+def crawl_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The pages that a crawler should fetch next."""
+    fetched = inputs.web_pages(spark, base)
+    return second_source.crawl_queue(fetched, pages.extract_match_list(fetched), pages.extract_team_links(fetched))
+
+
 def standings_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     published = pages.extract_standings(inputs.web_pages(spark, base), with_fetch=True)
     return coverage.standings_reconciliation(published, inputs.matches(spark, base, inputs.RESULTS))

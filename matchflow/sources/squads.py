@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.columns import boolean_text, market_value_eur
 from matchflow.sources.dedup import latest_per_key
+from matchflow.sources.match_csv import normalize_columns
 
 SQUAD_COLUMNS = ["team", "league", "season", "jersey_number", "player_name", "position",
                  "dob_age", "age", "nationality", "market_value_text", "market_value_eur",
@@ -50,15 +53,42 @@ def load_squads(squad_players: DataFrame, keep_crawled_at: bool = False) -> Data
     trimmed = (squad_players.withColumn("player_name", F.regexp_replace("player_name", EDGE_SPACE, ""))
                .where(F.col("player_name") != ""))
     latest = latest_per_key(trimmed, ["team", "season", "player_name"], ["crawled_at"])
-    cols = [
+    return typed_squads(latest, ["crawled_at"] if keep_crawled_at else [])
+
+
+def typed_squads(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Euro texts as numbers and flag texts as booleans."""
+    return rows.select(
         "team", "league", "season", "jersey_number", "player_name", "position", "dob_age",
         "age", "nationality", F.col("market_value").alias("market_value_text"),
         market_value_eur("market_value").alias("market_value_eur"),
         boolean_text("on_loan_text").alias("on_loan"), "loan_from",
-        boolean_text("is_captain_text").alias("is_captain")]
-    if keep_crawled_at:
-        cols.append("crawled_at")
-    return latest.select(*cols)
+        boolean_text("is_captain_text").alias("is_captain"), *keep)
+
+
+def read_squad_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The crawler's squad CSV files as crawled squad rows, with ``place``, the order of the rows through all files.
+
+    Headers may be written in capitals and with spaces. Fields may hold commas, doubled quotes and line breaks, so a file is read by one task,
+    from start to end; many files are read side by side. An empty field is empty text.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    # Within a file the numbers of the rows grow from start to end, whichever task reads it.
+    raw = raw.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    *names, file, row = normalize_columns(raw).columns
+    text = raw.toDF(*names, file, row)
+    whole = lambda name: F.when(F.trim(name).rlike(r"^[+-]?[0-9]+$"), F.trim(name)).try_cast("int").alias(name)
+    return text.select(*[whole(n) if n in ("season", "age") else F.coalesce(n, F.lit("")).alias(n) for n in names], F.struct(file, row).alias("place"))
+
+
+def load_squad_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Squad CSV files -> typed squads; of rows for one player, team and season the first in the files is kept."""
+    rows = read_squad_csv(spark, path).withColumn("player_name", F.regexp_replace("player_name", EDGE_SPACE, "")).where("player_name <> ''")
+    fields = [c for c in rows.columns if c != "place"]
+    first = rows.groupBy("team", "season", "player_name").agg(F.min_by(F.struct(*fields), "place").alias("row")).select("row.*")
+    return typed_squads(first)
+
 
 # The stored squads table as returned by :func:`load_squads`.
 LOAD_SQUADS_SQL = f"SELECT * EXCLUDE (crawled_at) FROM ({SQUADS_SQL})"
