@@ -126,12 +126,24 @@ STEP_FEATURES = [f"{side}_{name}" for name in (
     "standing_diff", "points_diff"]
 
 
-def team_sequences(featured: DataFrame, split: DataFrame | None = None, length: int = 5) -> DataFrame:
+def step_scalers(featured: DataFrame, split: DataFrame) -> DataFrame:
+    """Per league the mean and population deviation of every step feature over its played training matches."""
+    rows = featured.where(F.col("match_result").isNotNull()).join(split.where(F.col("split") == "train").select(*MATCH_KEY), MATCH_KEY)
+    return rows.groupBy("league").agg(*_step_statistics())
+
+
+def _step_statistics() -> list[F.Column]:
+    return [*[F.avg(c).alias(f"m_{c}") for c in STEP_FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in STEP_FEATURES]]
+
+
+def team_sequences(featured: DataFrame, split: DataFrame | None = None, length: int = 5,
+                   scalers: DataFrame | None = None) -> DataFrame:
     """Sliding windows of each team's previous ``length`` played matches, across seasons.
 
     Steps are the 22 step features standardised (population deviation,
     fitted on training rows when a split is given) plus the team's home
-    flag; the target is the match's result from the team's view (NULL for
+    flag. ``scalers`` (as from :func:`step_scalers`) standardises each league by its own, and leaves out
+    leagues that have none. The target is the match's result from the team's view (NULL for
     an unplayed match, which can still be scored).  The window ending at
     each played match is built over played rows only and carried forward,
     so an unplayed match takes no slot.  A team's history is one window
@@ -141,9 +153,11 @@ def team_sequences(featured: DataFrame, split: DataFrame | None = None, length:
     fit_rows = played_rows
     if split is not None:
         fit_rows = played_rows.join(split.where(F.col("split") == "train").select(*MATCH_KEY), MATCH_KEY)
-    stats = fit_rows.agg(*[F.avg(c).alias(f"m_{c}") for c in STEP_FEATURES],
-                         *[F.stddev_pop(c).alias(f"s_{c}") for c in STEP_FEATURES])
-    scaled = featured.crossJoin(F.broadcast(stats)).select(
+    if scalers is None:
+        scalable = featured.crossJoin(F.broadcast(fit_rows.agg(*_step_statistics())))
+    else:
+        scalable = featured.join(scalers, "league")
+    scaled = scalable.select(
         *MATCH_KEY, "league", "match_result",
         *[((F.coalesce(F.col(c).cast("double"), F.col(f"m_{c}")) - F.col(f"m_{c}"))
            / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(1.0)).alias(c)

@@ -8,6 +8,8 @@ return what was stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +136,13 @@ compare_models = _on_scored(evaluation.compare_models)
 favourite_upsets = _on_scored(evaluation.favourite_upsets)
 
 
-def _slices(spark: SparkSession, base: str) -> DataFrame:
-    return odds.slice_matches(inputs.predictions(spark, base),
+def _predictions(spark: SparkSession, base: str, scored: bool) -> DataFrame:
+    """Current predictions as delivered, or with the matches that models here have scored."""
+    return scored_predictions(spark, base) if scored else inputs.predictions(spark, base)
+
+
+def _slices(spark: SparkSession, base: str, scored: bool = False) -> DataFrame:
+    return odds.slice_matches(_predictions(spark, base, scored),
                               inputs.matches(spark, base, inputs.RESULTS))
 
 
@@ -148,7 +155,7 @@ def expected_final_points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def season_scenarios(spark: SparkSession, base: str, n_trials: int = 1000) -> DataFrame:
-    """Final points per trial of every team still playing (1,000 trials listed)."""
+    """Final points per trial of every team (1,000 trials listed)."""
     return odds.season_scenarios(_slices(spark, base), n_trials)
 
 
@@ -172,9 +179,13 @@ def store_championship_odds(spark: SparkSession, table: DataFrame, root: str) ->
     return spark.read.parquet(path)
 
 
-def championship_odds(spark: SparkSession, base: str, n_trials: int = odds.DEFAULT_TRIALS) -> DataFrame:
-    """Title odds of every slice from 100,000 simulated finishes, stored and read back."""
-    table = odds.championship_table(_slices(spark, base), n_trials)
+def championship_odds(spark: SparkSession, base: str, n_trials: int = odds.DEFAULT_TRIALS,
+                      scored: bool = False) -> DataFrame:
+    """Title odds of every slice from 100,000 simulated finishes, stored and read back.
+
+    ``scored`` also counts the predictions of the models that are fitted here.
+    """
+    table = odds.championship_table(_slices(spark, base, scored), n_trials)
     return store_championship_odds(spark, table, kept_path(spark, base, "championship_odds")).select(*BOARD)
 
 
@@ -184,12 +195,12 @@ def _stored_odds(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*BOARD) if path else championship_odds(spark, base)
 
 
-def list_predictions(spark: SparkSession, base: str) -> DataFrame:
-    return results.list_predictions(inputs.predictions(spark, base))
+def list_predictions(spark: SparkSession, base: str, scored: bool = False) -> DataFrame:
+    return results.list_predictions(_predictions(spark, base, scored))
 
 
-def predictions_by_round(spark: SparkSession, base: str) -> DataFrame:
-    return results.predictions_by_round(inputs.predictions(spark, base))
+def predictions_by_round(spark: SparkSession, base: str, scored: bool = False) -> DataFrame:
+    return results.predictions_by_round(_predictions(spark, base, scored))
 
 
 def title_board(spark: SparkSession, base: str) -> DataFrame:
@@ -429,17 +440,21 @@ def _model_inputs(spark: SparkSession, base: str) -> training.ModelInputs:
     return training.ModelInputs(inputs.matches(spark, base, columns), _lookup(spark, base))
 
 
-def _fit_boosted(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
-    """Fit the boosted models, with tuned parameters where a search has saved some, and save them."""
-    tuned = latest_snapshot(spark, kept_path(spark, base, "best_params"))
-    fitted = training.fit_boosted(data, models.load_params(spark, tuned) if tuned else None)
-    models.save_models(spark, fitted, kept_path(spark, base, "boosted"))
+def _fit_boosted(spark: SparkSession, base: str, data: training.ModelInputs, tuned: bool = False) -> dict:
+    """Fit the boosted models and save them; ``tuned`` takes the settings that a grid search has found."""
+    path = latest_snapshot(spark, kept_path(spark, base, "best_params")) if tuned else None
+    params = models.load_params(spark, path) if path else {}
+    fitted = training.fit_boosted(data, params)
+    test = training.boosted_probabilities(data, fitted)
+    metrics = training.scores_by_league(test, F.array("away_win_prob", "draw_prob", "home_win_prob"), F.col("label"))
+    models.save_models(spark, fitted, kept_path(spark, base, "boosted"),
+                       {league: asdict(params.get(league, models.BoostParams())) for league in fitted}, metrics)
     return fitted
 
 
-def _fit_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
+def _fit_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> models.ModelSet:
     fitted = training.fit_sequence(data)
-    models.save_models(spark, fitted, kept_path(spark, base, "sequence"))
+    models.save_models(spark, fitted.models, kept_path(spark, base, "sequence"), fitted.params, fitted.metrics, fitted.scalers)
     return fitted
 
 
@@ -449,8 +464,8 @@ def _saved_boosted(spark: SparkSession, base: str, data: training.ModelInputs) -
     return _fit_boosted(spark, base, data) if saved is None else saved
 
 
-def _saved_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
-    saved = models.load_models(spark, kept_path(spark, base, "sequence"), models.load_sequence)
+def _saved_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> models.ModelSet:
+    saved = models.load_set(spark, kept_path(spark, base, "sequence"), models.load_sequence)
     return _fit_sequence(spark, base, data) if saved is None else saved
 
 
@@ -472,13 +487,18 @@ def train_sequence(spark: SparkSession, base: str) -> DataFrame:
     return training.sequence_probabilities(data, _fit_sequence(spark, base, data))
 
 
+def scored_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The one table of current predictions: all prediction writes so far and all matches that models here have scored."""
+    path = latest_snapshot(spark, kept_path(spark, base, "predictions"))
+    writes = read_table(spark, base, "prediction_writes")
+    return prediction_source.upsert(spark.read.parquet(path) if path else None, writes)
+
+
 def _store_scored(spark: SparkSession, base: str, data: training.ModelInputs, scored: DataFrame) -> DataFrame:
     """Merge scored matches into the current predictions, last write wins; returns the stored table."""
-    root = kept_path(spark, base, "predictions")
-    previous = latest_snapshot(spark, root)
-    current = spark.read.parquet(previous) if previous else inputs.predictions(spark, base)
     writes = training.as_prediction_writes(scored, data.matches, training.session_now(spark))
-    path = prediction_source.write_snapshot(prediction_source.upsert(current, writes), root)
+    path = prediction_source.write_snapshot(prediction_source.upsert(scored_predictions(spark, base), writes),
+                                            kept_path(spark, base, "predictions"))
     return spark.read.parquet(path).select(*prediction_source.PREDICTION_COLUMNS)
 
 
@@ -525,42 +545,32 @@ def backtest_seasons(spark: SparkSession, base: str) -> DataFrame:
     return backtest.backtest_seasons(_model_inputs(spark, base).rows, features.FEATURES)
 
 
-def _metrics(test: DataFrame) -> DataFrame:
-    """Summary metrics of the boosted models on their test seasons."""
-    return evaluation.summary_metrics(test.select(
-        F.lit("xgboost").alias("prediction_model"), "league", "season", *MATCH_KEY[:3],
-        F.col("label").alias("actual"), F.col("predicted_result").alias("predicted"),
-        F.col("home_win_prob").alias("p_home"), F.col("draw_prob").alias("p_draw"),
-        F.col("away_win_prob").alias("p_away")))
-
-
 def model_store(spark: SparkSession, base: str) -> DataFrame:
-    """The saved boosted models by league, checked by loading and scoring them again.
+    """All saved league models with their version, settings and test scores, checked by using them.
 
-    Scaler and metrics are saved as new versions beside them. ``reload_equal`` says whether two loads of a
-    model give the same probabilities for all rows of its test season.
+    ``reload_equal`` says whether the loaded model, with its loaded scaler, has the accuracy and log loss again that were
+    saved with it.
     """
     data = _model_inputs(spark, base)
-    fitted = _saved_boosted(spark, base, data)
-    root = kept_path(spark, base, "boosted")
-    path = latest_snapshot(spark, root, "leagues/_SUCCESS")
-    test = training.boosted_probabilities(data, fitted)
-    reloaded = training.boosted_probabilities(
-        data, models.load_models(spark, root, models.ThreeClassBoosted.load))
-    training.scaler_table(data).write.json(new_snapshot(kept_path(spark, base, "scaler")))
-    _metrics(test).write.json(new_snapshot(kept_path(spark, base, "metrics")))
-    again = reloaded.select(*MATCH_KEY, F.col("home_win_prob").alias("again"))
-    return test.join(again, MATCH_KEY).groupBy("league").agg(
-        F.lit("xgboost").alias("model_type"), F.lit(path.rsplit("=", 1)[1]).alias("version"),
-        F.concat(F.lit(f"{path}/models/"), F.first("league")).alias("path"),
-        F.count(F.lit(1)).alias("rows_scored"),
-        F.every(F.col("home_win_prob") == F.col("again")).alias("reload_equal"))
+    _saved_boosted(spark, base, data)
+    _saved_sequence(spark, base, data)
+    boosted = models.load_set(spark, kept_path(spark, base, "boosted"), models.ThreeClassBoosted.load)
+    sequence = models.load_set(spark, kept_path(spark, base, "sequence"), models.load_sequence)
+    again = {"xgboost": training.scores_by_league(training.boosted_probabilities(data, boosted.models),
+                                             F.array("away_win_prob", "draw_prob", "home_win_prob"), F.col("label")),
+             "lstm": training.scores_by_league(training.sequence_probabilities(data, sequence), F.array("p_loss", "p_draw", "p_win"), F.col("target"))}
+    same = lambda a, b: a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+    rows = [(league, kind, saved.version, json.dumps(saved.params[league]), bool(saved.scalers[league]), saved.metrics[league].get("rows", 0),
+             saved.metrics[league].get("accuracy"), saved.metrics[league].get("log_loss"), same(saved.metrics[league], again[kind].get(league, {})))
+            for kind, saved in (("xgboost", boosted), ("lstm", sequence)) for league in saved.models]
+    return spark.createDataFrame(rows, "league string, model_type string, version string, params string, has_scaler boolean, rows_scored long, "
+                                       "accuracy double, log_loss double, reload_equal boolean")
 
 
 def train_league_models(spark: SparkSession, base: str) -> DataFrame:
     """Split, fit both models, score, store predictions and metrics; return the league summary."""
     data = _model_inputs(spark, base)
-    scored = training.score_matches(data, _fit_boosted(spark, base, data), _fit_sequence(spark, base, data))
+    scored = training.score_matches(data, _fit_boosted(spark, base, data, tuned=True), _fit_sequence(spark, base, data))
     stored = _store_scored(spark, base, data, scored)
     graded = evaluation.scored_rows(stored, data.matches)
     evaluation.summary_metrics(graded).write.parquet(new_snapshot(kept_path(spark, base, "league_metrics")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,17 @@ class ModelInputs:
     def test_seasons(self) -> DataFrame:
         return self.split.where(F.col("split") == "test").select("league", "season").distinct()
 
-    def sequences(self) -> DataFrame:
-        seqs = splits.team_sequences(self.featured, self.split)
+    def scalers(self) -> dict[str, dict]:
+        """Mean and deviation of the step features by league: a few numbers for each."""
+        return {r["league"]: {c: r[c] for c in r.asDict() if c != "league"} for r in splits.step_scalers(self.featured, self.split).collect()}
+
+    def sequences(self, scalers: dict[str, dict] | None = None) -> DataFrame:
+        """Windows of the leagues that have a scaler, standardised by it; by default by new ones."""
+        scalers = self.scalers() if scalers is None else scalers
+        names = [f"{kind}_{c}" for kind in "ms" for c in splits.STEP_FEATURES]
+        table = self.rows.sparkSession.createDataFrame([(league, *[s[n] for n in names]) for league, s in scalers.items()],
+                                                       "league string, " + ", ".join(f"{n} double" for n in names))
+        seqs = splits.team_sequences(self.featured, self.split, scalers=table)
         seqs = seqs.join(self.split.select(*MATCH_KEY, "split"), MATCH_KEY, "left")
         return models.sequence_vectors(seqs)
 
@@ -63,19 +73,32 @@ def boosted_probabilities(inputs: ModelInputs, fitted: dict[str, models.ThreeCla
         *MATCH_KEY, "league", "label", "away_win_prob", "draw_prob", "home_win_prob", "predicted_result")
 
 
-def fit_sequence(inputs: ModelInputs, params: models.SequenceParams = models.SequenceParams()) -> dict:
-    """One sequence classifier per league that has training windows."""
-    seqs = inputs.sequences()
-    ready = seqs.where(F.col("split") == "train").select("league").distinct().collect()
-    return models.fit_sequence_by_league(seqs, sorted(r["league"] for r in ready), params)
+def fit_sequence(inputs: ModelInputs, params: models.SequenceParams = models.SequenceParams()) -> models.ModelSet:
+    """One sequence classifier per league that has training windows, with the scaler its windows need."""
+    scalers = inputs.scalers()
+    seqs = inputs.sequences(scalers)
+    ready = sorted(r["league"] for r in seqs.where(F.col("split") == "train").select("league").distinct().collect())
+    fitted = models.ModelSet(models.fit_sequence_by_league(seqs, ready, params), {league: asdict(params) for league in ready}, {},
+                             {league: scalers[league] for league in ready})
+    found = sequence_probabilities(inputs, fitted)
+    fitted.metrics = scores_by_league(found, F.array("p_loss", "p_draw", "p_win"), F.col("target"))
+    return fitted
 
 
-def sequence_probabilities(inputs: ModelInputs, fitted: dict) -> DataFrame:
+def scores_by_league(found: DataFrame, chances: F.Column, label: F.Column) -> dict[str, dict]:
+    """Rows, accuracy and log loss by league, from the chances of labels 0, 1 and 2."""
+    right = (F.array_position(chances, F.array_max(chances)) - 1 == label).cast("double")
+    loss = -F.log(F.greatest(chances[label.cast("int")], F.lit(1e-15)))
+    rows = found.where(label.isNotNull()).groupBy("league").agg(F.count(F.lit(1)).alias("rows"), F.avg(right).alias("accuracy"), F.avg(loss).alias("log_loss"))
+    return {r["league"]: {"rows": r["rows"], "accuracy": r["accuracy"], "log_loss": r["log_loss"]} for r in rows.collect()}
+
+
+def sequence_probabilities(inputs: ModelInputs, fitted: models.ModelSet) -> DataFrame:
     """Team-view probabilities of each league's test-season windows."""
-    test = inputs.sequences().where(F.col("split") == "test")
+    test = inputs.sequences(fitted.scalers).where(F.col("split") == "test")
     zeros = [F.lit(0.0).alias(c) for c in ("p_loss", "p_draw", "p_win")]
     return _all_of([models.sequence_probabilities(m, test.where(F.col("league") == league))
-                    for league, m in fitted.items()], test.select("*", *zeros)).select(
+                    for league, m in fitted.models.items()], test.select("*", *zeros)).select(
         *MATCH_KEY, "league", "team", "is_home", "target", "p_loss", "p_draw", "p_win")
 
 
@@ -89,7 +112,7 @@ def _scoring_rows(inputs: ModelInputs) -> DataFrame:
 
 
 def score_matches(inputs: ModelInputs, boosted: dict[str, models.ThreeClassBoosted],
-                  sequence: dict) -> DataFrame:
+                  sequence: models.ModelSet) -> DataFrame:
     """Predictions of both models for the scoring rows, in the stored prediction layout."""
     targets = _scoring_rows(inputs)
     keys = targets.select(*MATCH_KEY)
@@ -99,8 +122,8 @@ def score_matches(inputs: ModelInputs, boosted: dict[str, models.ThreeClassBoost
         scored = model.transform(rows.where(F.col("league") == league))
         out.append(scored.select(*MATCH_KEY, "home_win_prob", "draw_prob", "away_win_prob")
                    .withColumn("prediction_model", F.lit("xgboost")))
-    seqs = inputs.sequences().join(keys, MATCH_KEY)
-    for league, model in sequence.items():
+    seqs = inputs.sequences(sequence.scalers).join(keys, MATCH_KEY)
+    for league, model in sequence.models.items():
         team_view = models.sequence_probabilities(model, seqs.where(F.col("league") == league))
         per_match = models.match_view(team_view)
         out.append(per_match.select(*MATCH_KEY, "home_win_prob", "draw_prob", "away_win_prob")
@@ -126,15 +149,5 @@ def as_prediction_writes(scored: DataFrame, matches: DataFrame, when: dt.datetim
                     F.lit(when).cast("timestamp").alias("prediction_timestamp")))
 
 
-def scaler_table(inputs: ModelInputs) -> DataFrame:
-    """Mean and population deviation of every feature over training rows (long form)."""
-    train = inputs.rows.where(F.col("split") == "train")
-    wide = train.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
-                     *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES])
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"m_{c}").alias("mean"),
-                 F.col(f"s_{c}").alias("std")) for c in FEATURES])))
-
-
 def session_now(spark: SparkSession) -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

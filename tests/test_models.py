@@ -81,6 +81,21 @@ def test_sequence_windows(spark, model_inputs):
     assert [(r["n"], r["k"]) for r in sizes] == [(5, 23)]
 
 
+def test_saved_set_gives_the_same_sequence_scores(spark, model_inputs):
+    """Model, settings, scores and scaler come back together and fit each other."""
+    fitted = training.fit_sequence(model_inputs, models.SequenceParams(hidden=(4,), max_iter=5))
+    root = tempfile.mkdtemp(prefix="sets-")
+    models.save_models(spark, fitted.models, root, fitted.params, fitted.metrics, fitted.scalers)
+    found = models.load_set(spark, root, models.load_sequence)
+    assert (found.params, found.metrics, found.scalers) == ({k: {**v, "hidden": [4]} for k, v in fitted.params.items()}, fitted.metrics, fitted.scalers)
+    probabilities = training.sequence_probabilities(model_inputs, found)
+    again = training.scores_by_league(probabilities, F.array("p_loss", "p_draw", "p_win"), F.col("target"))
+    assert again.keys() == fitted.metrics.keys() and len(again) > 0
+    for league, scores in again.items():
+        assert scores == pytest.approx(fitted.metrics[league]) and 0 < scores["accuracy"] < 1
+    assert probabilities.where(F.abs(F.col("p_loss") + F.col("p_draw") + F.col("p_win") - 1) > 1e-9).isEmpty()
+
+
 def test_learning_curve_has_a_row_per_round(boosted, model_inputs):
     _, fitted = boosted
     curve = models.learning_curves(fitted, model_inputs.rows)
