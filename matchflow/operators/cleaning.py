@@ -4,10 +4,15 @@ Column statistics are computed with one aggregate over the table and
 joined back as a single row (a cross join with one row is a broadcast of
 known size).  Exact percentiles keep a count per distinct value; match
 statistics are small integers, so that state stays small at any scale.
+
+The cleaning steps pass the columns named in ``keep`` through unchanged, so that steps
+can follow each other without joining their results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from matchflow.schemas import COUNT_STATS, MATCH_KEY, STAT_COLUMNS
 from matchflow.sources.matches import MATCHES_SQL, played
 
 
-def interpolate_rounds(matches: DataFrame) -> DataFrame:
+def interpolate_rounds(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fill NULL rounds by linear interpolation over the date per league-season.
 
     Known points are the dates carrying a round (the highest on that date).
@@ -49,10 +54,11 @@ def interpolate_rounds(matches: DataFrame) -> DataFrame:
     fill = lines.select(*ls, "match_date", value.cast("int").alias("fill_round"))
     return (matches.join(fill, [*ls, "match_date"], "left")
             .select(*MATCH_KEY, "league",
-                    F.coalesce("round", "fill_round").cast("int").alias("round")))
+                    F.coalesce("round", "fill_round").cast("int").alias("round"), *keep))
 
 
-def impute_team_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS) -> DataFrame:
+def impute_team_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Fill NULL stats: team-side median, then league-season median, then 0.
 
     A NULL ``home_x`` takes the median of ``home_x`` over the same home
@@ -69,7 +75,7 @@ def impute_team_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS) -> Da
         *[F.median(c).alias(f"tm_{c}") for c in away])
     first = (matches.join(home_med, [*ls, "home_team"], "left")
              .join(away_med, [*ls, "away_team"], "left")
-             .select(*MATCH_KEY, "league",
+             .select(*MATCH_KEY, "league", *[c for c in keep if c != "league"],
                      *[F.col(c) for c in stats],
                      *[F.coalesce(F.col(c).cast("double"), F.col(f"tm_{c}")).alias(f"f1_{c}")
                        for c in stats]))
@@ -79,16 +85,17 @@ def impute_team_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS) -> Da
         *MATCH_KEY,
         *[F.when(F.col(c).isNotNull(), F.col(c))
           .otherwise(F.bround(F.coalesce(f"f1_{c}", f"lm_{c}", F.lit(0.0)), 0).cast("int"))
-          .alias(c) for c in stats])
+          .alias(c) for c in stats], *keep)
 
 
-def clip_outliers(matches: DataFrame, stats: list[str] = STAT_COLUMNS, k: float = 1.5) -> DataFrame:
+def clip_outliers(matches: DataFrame, stats: list[str] = STAT_COLUMNS, k: float = 1.5,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Clip each stat column to [Q1 - k IQR, Q3 + k IQR] over the whole table.
 
     NULL becomes 0 first; quartiles interpolate linearly between order
     statistics; clipped values are rounded half to even.
     """
-    filled = matches.select(*MATCH_KEY, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in stats])
+    filled = matches.select(*MATCH_KEY, *keep, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in stats])
     q = filled.agg(*[F.percentile(c, [0.25, 0.75]).alias(f"q_{c}") for c in stats])
     out = filled.crossJoin(F.broadcast(q))
     cols = []
@@ -98,10 +105,11 @@ def clip_outliers(matches: DataFrame, stats: list[str] = STAT_COLUMNS, k: float
         x = F.col(c).cast("double")
         clipped = F.when(x < lo, lo).when(x > hi, hi).otherwise(x)
         cols.append(F.bround(clipped, 0).cast("int").alias(c))
-    return out.select(*MATCH_KEY, *cols)
+    return out.select(*MATCH_KEY, *cols, *keep)
 
 
-def integerize_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS) -> DataFrame:
+def integerize_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """NULL stats become 0 and count stats their absolute value; scores untouched."""
     counts = {f"{side}_{s}" for s in COUNT_STATS for side in ("home", "away")}
 
@@ -109,7 +117,7 @@ def integerize_stats(matches: DataFrame, stats: list[str] = STAT_COLUMNS) -> Dat
         v = F.coalesce(F.col(c), F.lit(0))
         return (F.abs(v) if c in counts else v).cast("int").alias(c)
 
-    return matches.select(*MATCH_KEY, "home_score", "away_score", *[fix(c) for c in stats])
+    return matches.select(*MATCH_KEY, "home_score", "away_score", *[fix(c) for c in stats], *keep)
 
 
 def robust_scale(matches: DataFrame, stats: list[str] = STAT_COLUMNS) -> DataFrame:

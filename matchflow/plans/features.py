@@ -12,38 +12,34 @@ from matchflow.operators.squads import squad_value_features
 from matchflow.operators.standings import prematch_standings
 from matchflow.schemas import MATCH_COLUMNS, MATCH_KEY
 
-# The 36 model features, in the stored feature-table order.
-FEATURES = [
-    "home_points_last_5", "away_points_last_5", "home_standing", "away_standing",
-    "home_points", "away_points", "home_goals_scored_last_5", "away_goals_scored_last_5",
-    "home_goals_conceded_last_5", "away_goals_conceded_last_5", "home_goal_diff",
-    "away_goal_diff", "standing_diff", "points_diff", "home_home_win_rate",
-    "away_away_win_rate", "home_win_streak", "away_win_streak", "home_loss_streak",
-    "away_loss_streak", "h2h_home_wins", "h2h_away_wins", "h2h_draws", "h2h_home_goals_avg",
-    "h2h_away_goals_avg", "is_early_season", "is_mid_season", "is_late_season",
-    "home_possession_avg", "away_possession_avg", "home_shots_on_target_avg",
-    "away_shots_on_target_avg", "home_corners_avg", "away_corners_avg",
-    "home_squad_value", "away_squad_value"]
-
-_AS_DOUBLE = ["home_standing", "away_standing", "home_points", "away_points", "home_goal_diff",
-              "away_goal_diff", "standing_diff", "points_diff"]
+# The model features, by the operator that computes them and in its order.
+PHASES = ["is_early_season", "is_mid_season", "is_late_season"]
+STANDINGS = ["home_standing", "away_standing", "home_points", "away_points", "home_goal_diff",
+             "away_goal_diff", "standing_diff", "points_diff"]
+HISTORY = [f"{side}_{name}" for name in ("points_last_5", "goals_scored_last_5", "goals_conceded_last_5")
+           for side in ("home", "away")] + ["home_home_win_rate", "away_away_win_rate"] + [
+    f"{side}_{name}" for name in ("win_streak", "loss_streak", "possession_avg", "shots_on_target_avg", "corners_avg")
+    for side in ("home", "away")]
+HEAD_TO_HEAD = ["h2h_home_wins", "h2h_away_wins", "h2h_draws", "h2h_home_goals_avg", "h2h_away_goals_avg"]
+SQUADS = ["home_squad_value", "away_squad_value"]
+FEATURES = PHASES + STANDINGS + HISTORY + HEAD_TO_HEAD + SQUADS
 
 
 def match_features(matches: DataFrame, recent: int = 5) -> DataFrame:
     """Every match with its label and all pre-match features (squad values excluded).
 
-    One lazy plan: standings on the matchday grid, team history over one
+    One plan: standings on the matchday grid, team history over one
     (league, season, team) partitioning, head-to-head over pair
     partitions, each joined back on the match key.  Draw rates are kept as
     extra columns beside the model features.
     """
-    # Four branches read the match table; checkpointing it once (in the shared
+    # Four branches read the match table; storing it first (in the shared
     # checkpoint folder) saves re-reading and re-deduplicating the crawl.
-    matches = matches.checkpoint(eager=False)
+    matches = matches.checkpoint()
     present = [c for c in MATCH_COLUMNS if c in matches.columns]
     base = matches.select(*present, match_label().alias("match_result"), *season_phase_flags())
     st = prematch_standings(matches)
-    st = st.select(*MATCH_KEY, *[F.col(c).cast("double").alias(c) for c in _AS_DOUBLE])
+    st = st.select(*MATCH_KEY, *[F.col(c).cast("double").alias(c) for c in STANDINGS])
     hist = match_history(matches, recent).withColumnsRenamed(
         {"home_venue_win_rate": "home_home_win_rate", "away_venue_win_rate": "away_away_win_rate"})
     hist = hist.drop("away_venue_win_rate", "home_venue_win_rate")
