@@ -1,13 +1,14 @@
-"""Toxic documents: a support vector machine with a subsequence string kernel on the words of their sentences.
+"""Toxic documents: a support vector machine with a subsequence string kernel on words and short runs of words.
 
-Two words are alike if they share triples of letters in the same order; triples may have gaps, which weigh less the longer
+Two strings are alike if they share triples of letters in the same order; triples may have gaps, which weigh less the longer
 they are. So insults are found with letters put in, left out or stuck on. The machine works on Nystroem features: the
-kernel between a word and a few landmark words.
+kernel between a string and a few landmarks. Runs of words are read only if the labelled texts hold insults that no single word gives away.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,6 +28,10 @@ LANDMARKS = 400
 FIT_ROWS = 3_000
 FIT_WORDS = 1_500
 CACHED_WORDS = 400_000
+# Longer words are read in parts that overlap by half, so no table or text grows with the length of a word.
+LONGEST = 64
+# Words that an insult may consist of, and toxic texts that such a run must turn up in: passages that a few texts share are no insults.
+RUN, RUN_TEXTS = 3, 20
 THRESHOLD = 0.3
 
 
@@ -77,10 +82,22 @@ def kernel(words: list[str], spelled: np.ndarray) -> np.ndarray:
     return out
 
 
-def units(text: str | None) -> set[str]:
-    """The different lower-cased words of a text without ASCII punctuation; single letters in a row are also read as one word."""
-    words = (text or "").lower().translate(_PUNCTUATION).split()
-    found = set(words)
+def _plain_words(text: str | None) -> list[str]:
+    return (text or "").lower().translate(_PUNCTUATION).split()
+
+
+def _runs(words: list[str], most: int) -> set[str]:
+    """Runs of two to ``most`` words."""
+    return {" ".join(words[i:i + n]) for n in range(2, most + 1) for i in range(len(words) - n + 1)}
+
+
+def units(text: str | None, most: int = 1) -> set[str]:
+    """The different lower-cased words of a text without ASCII punctuation, and its runs of up to ``most`` words.
+
+    Single letters in a row are also read as one word.
+    """
+    words = _plain_words(text)
+    found = set(words) | _runs(words, most)
     run: list[str] = []
     for at in [i for i, w in enumerate(words) if len(w) == 1] + [-9]:
         if run and at != last + 1:
@@ -90,6 +107,9 @@ def units(text: str | None) -> set[str]:
         if at >= 0:
             run.append(words[at])
         last = at
+    for word in [w for w in found if len(w) > LONGEST]:
+        found.remove(word)
+        found.update(word[i:i + LONGEST] for i in range(0, len(word) - LONGEST // 2, LONGEST // 2))
     return found
 
 
@@ -98,11 +118,12 @@ _PUNCTUATION = {ord(c): None for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~0123456
 
 @dataclass
 class Machine:
-    """The fitted machine: one weight for each triple, and the line from the highest word value to a chance."""
+    """The fitted machine: one weight for each triple, the line from the highest value to a chance, and the words of the runs it reads."""
 
     weights: np.ndarray
     slope: float
     offset: float
+    runs: int = 1
 
     def values(self, words: list[str]) -> np.ndarray:
         out = np.full(len(words), -1.0)
@@ -152,6 +173,35 @@ def _surprise(toxic: int, clean: int, share: float) -> float:
     return toxic * np.log(part / share) + (clean * np.log((1 - part) / (1 - share)) if clean else 0.0)
 
 
+def _limit(sizes: Counter, share: float) -> float:
+    """The surprise that chance reaches for half a word in the whole corpus.
+
+    ``sizes`` counts the words by the number of their texts. Words in too few texts could never reach it, so they aren't counted as tries.
+    """
+    tries = sum(sizes.values())
+    for size in range(1, max(sizes, default=0) + 1):
+        limit = np.log(2 * max(tries, 1))
+        if -size * np.log(share) > limit:
+            break
+        tries -= sizes[size]
+    return limit if sizes else 0.0
+
+
+def _telling_runs(texts: list[str | None], toxic: np.ndarray, explained: np.ndarray) -> list[str]:
+    """Runs of words that tell toxic texts in which no single word does."""
+    seen: dict[str, list[int]] = {}
+    for text in (t for t, label, known in zip(texts, toxic, explained) if label and not known):
+        for run in _runs(_plain_words(text), RUN):
+            seen.setdefault(run, [0, 0])[1] += 1
+    share = (toxic & ~explained).sum() / max((~explained).sum(), 1)
+    limit = np.log(2 * max(len(seen), 1))
+    seen = {run: n for run, n in seen.items() if n[1] >= RUN_TEXTS}
+    for text in (t for t, label in zip(texts, toxic) if seen and not label):
+        for run in _runs(_plain_words(text), RUN) & seen.keys():
+            seen[run][0] += 1
+    return sorted((run for run, (c, t) in seen.items() if _surprise(t, c, share) > limit), key=lambda run: (-seen[run][1], run))[:FIT_WORDS]
+
+
 def fit_machine(texts: list[str | None], toxic: np.ndarray) -> Machine:
     """Fit to labelled texts.
 
@@ -166,10 +216,19 @@ def fit_machine(texts: list[str | None], toxic: np.ndarray) -> Machine:
         for word in bag:
             seen.setdefault(word, [0, 0])[label] += 1
     many = [max(int((~toxic).sum()), 1), max(int(toxic.sum()), 1)]
-    share, limit = many[1] / sum(many), np.log(100 * max(len(seen), 1))
+    share = many[1] / sum(many)
+    limit = _limit(Counter(map(sum, seen.values())), share)
     telling = sorted((w for w, (c, t) in seen.items() if len(w) >= 3 and _surprise(t, c, share) > limit),
                      key=lambda w: (-seen[w][1], w))[:FIT_WORDS]
     clean = sorted((w for w, (c, t) in seen.items() if c and len(w) >= 3), key=lambda w: (-seen[w][0], w))
+    explained = np.array([not bag.isdisjoint(telling) for bag in bags], bool)
+    together = _telling_runs(texts, toxic, explained)
+    runs = max((run.count(" ") + 1 for run in together), default=1)
+    if together:
+        telling += together
+        bags = [units(t, runs) for t in texts]
+        apart = Counter(run for text, label in zip(texts, toxic) if not label for run in _runs(_plain_words(text), runs))
+        clean += sorted(apart.keys() - set(together), key=lambda run: (-apart[run], run))[:20_000]
     if not telling or not clean:
         return Machine(np.zeros(SYMBOLS ** 3), 0.0, -30.0)
     others = clean[:1_000] + clean[1_000::max(1, len(clean) // 1_000)]
@@ -193,7 +252,8 @@ def fit_machine(texts: list[str | None], toxic: np.ndarray) -> Machine:
             break
         others += hard
     # A text is as toxic as its worst word: the chance is fitted to that value of every text.
-    order = list(seen)
+    machine.runs = runs
+    order = list(set().union(*bags))
     value = dict(zip(order, machine.values(order)))
     worst = np.array([max((value[w] for w in bag), default=-1.0) for bag in bags])
     machine.slope, machine.offset = _logistic(worst, toxic.astype(float))
@@ -231,7 +291,7 @@ def score_toxicity(docs: DataFrame, machine: Machine, threshold: float = THRESHO
         for texts in parts:
             if len(known) > CACHED_WORDS:
                 known = {}
-            bags = [units(t) for t in texts]
+            bags = [units(t, shared.value.runs) for t in texts]
             new = list(set().union(*bags).difference(known))
             known.update(zip(new, shared.value.values(new).tolist()))
             yield pd.Series([shared.value.chance(max(map(known.__getitem__, bag), default=-1.0)) for bag in bags], dtype=float)

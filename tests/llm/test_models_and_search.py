@@ -46,7 +46,7 @@ def test_quality_tells_good_from_bad(spark, corpus):
 
 def test_toxicity_on_unseen_documents(spark, corpus):
     found = toxicity.document_toxicity(spark, corpus).join(read_corpus(spark, corpus, "labels"), "doc_id").filter("held_out").toPandas()
-    assert (found["predicted"] == found["toxic"]).mean() > 0.96 and found[found["toxic"] == 1]["predicted"].mean() > 0.8
+    assert (found["predicted"] == found["toxic"]).mean() > 0.96 and found[found["toxic"] == 1]["predicted"].mean() > 0.9
 
 
 def test_toxicity_of_spelling_variants():
@@ -60,6 +60,27 @@ def test_toxicity_of_spelling_variants():
     assert max(map(worst, ["a kind man", "the long road", ""])) < 0.3
 
 
+def test_insults_of_several_harmless_words():
+    r = np.random.default_rng(4)
+    words = ["".join(r.choice(list("aeioubdkmnrst"), r.integers(3, 9))) for _ in range(300)] + ["waste", "space", "of"] * 12
+    some = lambda k: list(r.choice(words, k))
+    clean = [" ".join(some(24)) for _ in range(400)]
+    toxic = [" ".join([*some(12), "waste of space", *some(12)]) for _ in range(60)]
+    machine = toxicity.fit_machine(clean + toxic, np.array([0] * len(clean) + [1] * len(toxic)))
+    assert machine.runs > 1
+    worst = lambda text: max(map(machine.chance, machine.values(list(toxicity.units(text, machine.runs)))), default=0)
+    assert min(map(worst, ["such a waste of space", "you waste off space", "a was-te of spacce"])) > 0.3
+    assert max(map(worst, ["the space of a room", "a waste", "of", "a room of space"])) < 0.3
+
+
+def test_very_long_words_need_little_memory():
+    parts = toxicity.units("ab" * 500_000 + "blockhead" + "é" * 300_000)
+    assert max(map(len, parts)) <= toxicity.LONGEST and any("blockhead" in p for p in parts)
+    machine = toxicity.Machine(np.ones(toxicity.SYMBOLS ** 3), 1.0, 0.0)
+    assert len(machine.values(list(parts))) == len(parts) < 50
+    assert toxicity.units("x" * 65) == {"x" * 64, "x" * 33}
+
+
 def test_languages_on_unseen_documents(spark, corpus):
     docs = read_corpus(spark, corpus, "documents").select("doc_id", "lang")
     found = language.document_languages(spark, corpus).join(docs, "doc_id").filter("held_out AND lang_pred <> 'und'").toPandas()
