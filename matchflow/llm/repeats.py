@@ -1,11 +1,10 @@
-"""Remove every passage that occurs elsewhere: windows of a fixed number of bytes, radix-sorted by content.
-
-To find repeated windows, all suffixes are ordered, but only through the first ``window`` bytes and most
-significant digit first; suffixes that are alone after a pass leave, and groups that are left after the last
-pass are exactly the repeated windows. The first digit of a window is the short piece of its bytes with the smallest
-hash. Neighbouring windows mostly share that piece, so they travel as one run, about one row for 65 bytes of
-text. The second digit are the remaining bytes: of the whole run at first, and window by window only where runs
-with the same piece differ.
+"""Remove every passage that occurs elsewhere: windows of a fixed number of bytes, grouped by content in two passes.
+
+Only as much of a window is looked at as it takes to tell it from the others, most significant digit first. The first digit of a window is the
+hash of one short piece of its bytes, the piece with the smallest hash. Windows whose piece occurs once are done with. Neighbouring windows mostly
+share that piece, so they travel as one run, about one row for 65 bytes of text. The second digit is the hash of the remaining
+bytes: of the whole run at first, and window by window only where runs with the same piece differ. Groups that are left after it are the
+repeated windows. No suffix array is made: sorting a row for every byte would take many times the disk that the texts do.
 """
 
 from __future__ import annotations

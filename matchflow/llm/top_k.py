@@ -17,8 +17,10 @@ SCALE = 1024
 SHARD_ROWS = 4_096
 BLOCK_QUERIES = 2_048
 LEAF_ROWS = 128
-# Vectors that every query is compared with beforehand, so that all shards start from a common kth score.
+# Vectors that every query is compared with beforehand, so that the first shards start from a common kth score.
 PROBES = 1_024
+# Each wave searches so many times as many shards as all before it; the next one starts from every query's kth score so far.
+GROWTH = 3
 
 
 def scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -98,12 +100,13 @@ def nearest(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
     Queries are the rows of ``vectors`` that fulfil ``is_query``; a query's own id is no candidate. Vectors of different lengths have no
     product. Queries with fewer candidates get all of them. Null and non-finite vectors take no part; repeated rows are candidates
     once each, and a repeated query is answered once; an empty table gives no rows. Blocks of queries meet shards of vectors, both of
-    bounded size.
+    bounded size, in a few waves: what one wave finds tells the next which parts of its trees can't hold anything better.
     """
     rows = cut_lineage(quantise(vectors))
     many = rows.count()
     shards = -(-many // SHARD_ROWS) or 1
-    queries = cut_lineage(rows.filter(is_query).dropDuplicates(["vec_id"]))
+    # Named anew, so that Spark can tell them from the vectors they meet.
+    queries = cut_lineage(rows.filter(is_query).dropDuplicates(["vec_id"]).select(*[F.col(c).alias(c) for c in rows.columns]))
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     probes = bounded_sample(rows, "vec_id", PROBES).toPandas()
     sample = {d: (_matrix(g["x"]), g["vec_id"].to_numpy()) for d, g in probes.groupby("dims")}
@@ -119,9 +122,8 @@ def nearest(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
         return pd.Series(out, dtype="int64")
 
     at = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int")
-    asked = queries.withColumn("floor", floor("vec_id", "x")).withColumn("block", at(blocks, 1)).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    held = rows.withColumn("shard", at(shards, 2)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = cut_lineage(queries.withColumn("floor", floor("vec_id", "x")).withColumn("block", at(blocks, 1)))
+    rows = rows.withColumn("shard", at(shards, 2))
 
     def answer(questions: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -134,9 +136,28 @@ def nearest(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     keys = ["block", "shard", "dims"]
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(answer, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = start = None
+    for end in wave_ends(shards):
+        asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(start or 0), F.lit(end - 1))))
+        held = rows.filter(F.col("shard").between(start or 0, end - 1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(answer, "query_id long, vec_id long, score long")
+        found = found if best is None else found.union(best.select(*found.columns))
+        best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        if end < shards:
+            best = cut_lineage(best)
+            reached = best.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
+            queries = queries.join(reached, "vec_id", "left").withColumn("floor", F.greatest("floor", "reached")).drop("reached")
+        start = end
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def wave_ends(shards: int) -> list[int]:
+    """Up to which shard each wave goes: 1, 4, 16 and so on, and the last to the end."""
+    ends = [1]
+    while ends[-1] * (GROWTH + 1) < shards:
+        ends.append(ends[-1] * (GROWTH + 1))
+    return ends if ends[-1] == shards else [*ends, shards]
 
 
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:

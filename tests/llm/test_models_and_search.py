@@ -115,6 +115,7 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
         order = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
         want |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(order)}
     assert set(map(tuple, found.collect())) == want
+    assert [top_k.wave_ends(n) for n in (1, 2, 4, 5, 17)] == [[1], [1, 2], [1, 4], [1, 4, 5], [1, 4, 16, 17]]
     assert (top_k.scores(np.array([[1 << 31, 1]]), np.array([[1 << 31, 3]])) == (1 << 62) + 3).all()
 
 
