@@ -186,13 +186,17 @@ def championship_odds(spark: SparkSession, base: str, n_trials: int = odds.DEFAU
     ``scored`` also counts the predictions of the models that are fitted here.
     """
     table = odds.championship_table(_slices(spark, base, scored), n_trials)
-    return store_championship_odds(spark, table, kept_path(spark, base, "championship_odds")).select(*BOARD)
+    return store_championship_odds(spark, table, _odds_path(spark, base, scored)).select(*BOARD)
 
 
-def _stored_odds(spark: SparkSession, base: str) -> DataFrame:
+def _odds_path(spark: SparkSession, base: str, scored: bool) -> str:
+    return kept_path(spark, base, "scored_championship_odds" if scored else "championship_odds")
+
+
+def _stored_odds(spark: SparkSession, base: str, scored: bool) -> DataFrame:
     """The stored title odds; simulated first if there are none yet."""
-    path = latest_snapshot(spark, kept_path(spark, base, "championship_odds"))
-    return spark.read.parquet(path).select(*BOARD) if path else championship_odds(spark, base)
+    path = latest_snapshot(spark, _odds_path(spark, base, scored))
+    return spark.read.parquet(path).select(*BOARD) if path else championship_odds(spark, base, scored=scored)
 
 
 def list_predictions(spark: SparkSession, base: str, scored: bool = False) -> DataFrame:
@@ -203,12 +207,12 @@ def predictions_by_round(spark: SparkSession, base: str, scored: bool = False) -
     return results.predictions_by_round(_predictions(spark, base, scored))
 
 
-def title_board(spark: SparkSession, base: str) -> DataFrame:
-    return results.title_board(_stored_odds(spark, base))
+def title_board(spark: SparkSession, base: str, scored: bool = False) -> DataFrame:
+    return results.title_board(_stored_odds(spark, base, scored))
 
 
-def search_title_board(spark: SparkSession, base: str) -> DataFrame:
-    return results.search_title_board(_stored_odds(spark, base))
+def search_title_board(spark: SparkSession, base: str, scored: bool = False) -> DataFrame:
+    return results.search_title_board(_stored_odds(spark, base, scored))
 
 
 def _first_league(preds: DataFrame) -> str | None:
@@ -440,15 +444,21 @@ def _model_inputs(spark: SparkSession, base: str) -> training.ModelInputs:
     return training.ModelInputs(inputs.matches(spark, base, columns), _lookup(spark, base))
 
 
-def _fit_boosted(spark: SparkSession, base: str, data: training.ModelInputs, tuned: bool = False) -> dict:
-    """Fit the boosted models and save them; ``tuned`` takes the settings that a grid search has found."""
+def _fit_boosted(spark: SparkSession, base: str, data: training.ModelInputs, tuned: bool = False,
+                 leagues: list[str] | None = None, saved: models.ModelSet | None = None) -> dict:
+    """Fit the boosted models of ``leagues`` (default: all) and save them together with those in ``saved``.
+
+    ``tuned`` takes the settings that a grid search has found.
+    """
     path = latest_snapshot(spark, kept_path(spark, base, "best_params")) if tuned else None
     params = models.load_params(spark, path) if path else {}
-    fitted = training.fit_boosted(data, params)
+    fitted = training.fit_boosted(data, params, leagues)
     test = training.boosted_probabilities(data, fitted)
     metrics = training.scores_by_league(test, F.array("away_win_prob", "draw_prob", "home_win_prob"), F.col("label"))
-    models.save_models(spark, fitted, kept_path(spark, base, "boosted"),
-                       {league: asdict(params.get(league, models.BoostParams())) for league in fitted}, metrics)
+    settings = {league: asdict(params.get(league, models.BoostParams())) for league in fitted}
+    if saved:
+        fitted, settings, metrics = saved.models | fitted, saved.params | settings, saved.metrics | metrics
+    models.save_models(spark, fitted, kept_path(spark, base, "boosted"), settings, metrics)
     return fitted
 
 
@@ -459,9 +469,10 @@ def _fit_sequence(spark: SparkSession, base: str, data: training.ModelInputs) ->
 
 
 def _saved_boosted(spark: SparkSession, base: str, data: training.ModelInputs) -> dict:
-    """The newest saved boosted models; fitted first if there are none."""
-    saved = models.load_models(spark, kept_path(spark, base, "boosted"), models.ThreeClassBoosted.load)
-    return _fit_boosted(spark, base, data) if saved is None else saved
+    """The newest saved boosted models; leagues that have none are fitted first."""
+    saved = models.load_set(spark, kept_path(spark, base, "boosted"), models.ThreeClassBoosted.load)
+    missing = [league for league in data.leagues() if saved is None or league not in saved.models]
+    return saved.models if saved and not missing else _fit_boosted(spark, base, data, leagues=missing, saved=saved)
 
 
 def _saved_sequence(spark: SparkSession, base: str, data: training.ModelInputs) -> models.ModelSet:
@@ -511,6 +522,25 @@ def score_matches(spark: SparkSession, base: str) -> DataFrame:
     return scored
 
 
+def season_forecast(spark: SparkSession, base: str, n_trials: int = odds.DEFAULT_TRIALS) -> DataFrame:
+    """Expected points and title odds of every team in its league's latest season, from the league's own model.
+
+    The chances of the unplayed matches join the predictions, and the odds replace those of the same seasons
+    in the title odds that count scored matches.
+    """
+    data = _model_inputs(spark, base)
+    season = training.latest_season(data, _saved_boosted(spark, base, data)).checkpoint()
+    chances = season.where(~F.col("is_played")).select(
+        *MATCH_KEY, "league", "prediction_model", F.col("p_home").alias("home_win_prob"), F.col("p_draw").alias("draw_prob"),
+        F.col("p_away").alias("away_win_prob"))
+    _store_scored(spark, base, data, chances)
+    board = store_championship_odds(spark, odds.championship_table(season, n_trials), _odds_path(spark, base, scored=True))
+    chance = board.select(*odds.SLICE, F.col("team_name").alias("team"), "championship_probability")
+    points = odds.season_progress(season).select(*odds.SLICE, "team", "remaining").join(odds.expected_final_points(season), [*odds.SLICE, "team"])
+    return points.join(chance, [*odds.SLICE, "team"]).select(
+        "league", "season", "team", "points", "remaining", "expected_points", F.col("championship_probability").alias("title_probability"))
+
+
 def grid_search(spark: SparkSession, base: str, grid: dict[str, list] = tuning.GRID, rounds: int = tuning.ROUNDS,
                 force: bool = False) -> DataFrame:
     """Cross-validated accuracy of all candidates per league; league models use the best settings later.

@@ -58,10 +58,10 @@ def _all_of(parts: list[DataFrame], columns: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts or [columns.where(F.lit(False))])
 
 
-def fit_boosted(inputs: ModelInputs,
-                params: dict[str, models.BoostParams] | None = None) -> dict[str, models.ThreeClassBoosted]:
+def fit_boosted(inputs: ModelInputs, params: dict[str, models.BoostParams] | None = None,
+                leagues: list[str] | None = None) -> dict[str, models.ThreeClassBoosted]:
     """One boosted model per league, with the league's tuned parameters where it has some."""
-    return models.fit_boosted_by_league(inputs.rows, inputs.leagues(), {} if params is None else params)
+    return models.fit_boosted_by_league(inputs.rows, inputs.leagues() if leagues is None else leagues, {} if params is None else params)
 
 
 def boosted_probabilities(inputs: ModelInputs, fitted: dict[str, models.ThreeClassBoosted]) -> DataFrame:
@@ -140,6 +140,25 @@ def score_matches(inputs: ModelInputs, boosted: dict[str, models.ThreeClassBoost
                     "away_win_prob", predicted_label().alias("predicted_result"), "actual_result"))
 
 
+# Chances of a match for which a feature is missing.
+UNKNOWN = {"home_win_prob": 0.33, "draw_prob": 0.33, "away_win_prob": 0.34}
+
+
+def latest_season(inputs: ModelInputs, fitted: dict[str, models.ThreeClassBoosted]) -> DataFrame:
+    """All matches of the latest season of every league that has a model, as a slice of predicted matches."""
+    last = inputs.matches.groupBy("league").agg(F.max("season").alias("season"))
+    season = inputs.matches.join(last, ["league", "season"]).where(F.col("league").isin(list(fitted)))
+    played = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    open_rows = inputs.rows.join(season.where(~played).select(*MATCH_KEY), MATCH_KEY)
+    chances = [model.transform(open_rows.where(F.col("league") == league)).select(*MATCH_KEY, *UNKNOWN) for league, model in fitted.items()]
+    known = _all_of(chances, season.select(*MATCH_KEY, *[F.lit(p).alias(c) for c, p in UNKNOWN.items()]))
+    home, draw, away = (F.coalesce(F.col(c), F.lit(p)) for c, p in UNKNOWN.items())
+    return season.join(known, MATCH_KEY, "left").select(
+        "league", "season", F.lit("xgboost").alias("prediction_model"), *MATCH_KEY[:3],
+        *[F.when(played, F.col(c)).alias(c) for c in ("home_score", "away_score")], played.alias("is_played"),
+        home.alias("p_home"), draw.alias("p_draw"), away.alias("p_away"))
+
+
 def as_prediction_writes(scored: DataFrame, matches: DataFrame, when: dt.datetime) -> DataFrame:
     """Scored rows in the prediction-writes layout, stamped with the run time."""
     info = matches.select(*MATCH_KEY, "round", "venue")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +111,31 @@ def test_league_models_from_fit_to_listing(spark, base, quick_fits):
     store = jobs.model_store(spark, base).collect()
     assert {r["model_type"] for r in store} == {"xgboost", "lstm"} and all(r["reload_equal"] and r["rows_scored"] > 0 for r in store)
     assert {r["has_scaler"] for r in store if r["model_type"] == "lstm"} == {True}
+
+
+def test_forecast_of_the_latest_seasons(spark, base, quick_fits):
+    found = jobs.season_forecast(spark, base, n_trials=2_000).cache()
+    rows = found.collect()
+    assert rows and {r["season"] for r in rows} == {"2024-2025"} and {r["league"] for r in rows} == set(jobs._saved_boosted(spark, base, jobs._model_inputs(spark, base)))
+    for league in {r["league"] for r in rows}:
+        teams = [r for r in rows if r["league"] == league]
+        best = max(r["points"] for r in teams)
+        assert sum(r["title_probability"] for r in teams) >= 1 - 1e-9
+        for r in teams:
+            assert r["points"] <= r["expected_points"] <= r["points"] + 3 * r["remaining"]
+            if r["points"] + 3 * r["remaining"] < best:
+                assert r["title_probability"] == 0
+    # Points so far are those of the league table.
+    table = {(r["league"], r["team"]): r["points"] for r in jobs.league_table(spark, base).where("season = '2024-2025'").collect()}
+    assert all(table.get((r["league"], r["team"]), 0) == r["points"] for r in rows)
+    assert jobs.title_board(spark, base, scored=True).count() > 0
+
+
+def test_large_league_seasons_are_written_as_several_files(spark, base, monkeypatch):
+    monkeypatch.setattr(preprocess, "FILE_ROWS", 20)
+    path = f"{tempfile.mkdtemp(prefix='csv-')}/out"
+    rows = preprocess.export_rows(inputs.matches(spark, base))
+    preprocess.write_match_csv(rows, path)
+    assert rows_of_spark(preprocess.read_match_csv(spark, path)) == rows_of_spark(rows)
+    files = {folder: len([n for n in names if n.endswith(".csv")]) for folder, _, names in os.walk(path)}
+    assert max(files.values()) >= 3
