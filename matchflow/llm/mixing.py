@@ -161,7 +161,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """The documents of the mix with all their columns, each row as many times as it is taken."""
+    """The documents of the mix with all their columns, each row as many times as it is taken.
+
+    Null and empty texts have no words to give and go. A null source is one of the sources; rows are taken one by one, whatever
+    their id. An empty table gives no rows.
+    """
     rows = number_rows(docs)
     copies = (_mix(rows.select("row", "document.doc_id", "document.source", "document.text"), weights, seed).filter("taken > 0")
               .select("row", F.expr("taken DIV size").cast("int").alias("copies")))

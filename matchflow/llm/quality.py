@@ -111,7 +111,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame, min_chance: float = MIN_
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, min_chance: float = MIN_CHANCE) -> DataFrame:
-    """The documents that pass, with all their columns, in one pass over the texts."""
+    """The documents that pass, with all their columns, in one pass over the texts.
+
+    Null and empty texts have no words and go. Repeated rows are judged alike; an empty table gives no rows.
+    """
     judge = _judged(fit_rules(docs, labels), min_chance)
     return docs.filter(judge("text").getField("kept"))
 

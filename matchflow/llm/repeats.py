@@ -268,7 +268,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with repeated passages cut out of their texts, and all their columns.
 
-    A character of which only some bytes are covered is cut whole. Documents of which nothing is left go.
+    A character of which only some bytes are covered is cut whole. Documents of which nothing is left go; null and empty texts stay, as
+    nothing is cut from them. Repeated rows repeat each other. An empty table gives no rows.
     """
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, cuts: pd.Series) -> pd.Series:
