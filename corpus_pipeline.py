@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage is a function of (spark, docs, base) and works on all that the stage before it kept; ``base`` is the folder with the
-corpus tables. All stages but the last return documents with all their columns.
+corpus tables. All stages but the last return documents with all their columns. Null and empty texts leave with the first stage, of repeated
+rows one passes the second, and no documents give no sequences.
 """
 
 from __future__ import annotations

@@ -135,7 +135,12 @@ def test_large_league_seasons_are_written_as_several_files(spark, base, monkeypa
     monkeypatch.setattr(preprocess, "FILE_ROWS", 20)
     path = f"{tempfile.mkdtemp(prefix='csv-')}/out"
     rows = preprocess.export_rows(inputs.matches(spark, base))
-    preprocess.write_match_csv(rows, path)
+    # So few rows would share a task again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        preprocess.write_match_csv(rows, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert rows_of_spark(preprocess.read_match_csv(spark, path)) == rows_of_spark(rows)
     files = {folder: len([n for n in names if n.endswith(".csv")]) for folder, _, names in os.walk(path)}
     assert max(files.values()) >= 3
