@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, history, odds,
                                  profiling, results, standings, team_rows)
-from matchflow.operators import backtest, coverage, models, name_links, second_source, tuning
+from matchflow.operators import backtest, calibration, coverage, models, name_links, second_source, tuning
 from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
 from matchflow.plans import features, inputs, preprocess, training
@@ -136,6 +136,11 @@ compare_models = _on_scored(evaluation.compare_models)
 favourite_upsets = _on_scored(evaluation.favourite_upsets)
 
 
+def calibrate_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Probabilities of unplayed matches, corrected by how each model's past predictions held."""
+    return calibration.calibrate_predictions(inputs.predictions(spark, base), inputs.matches(spark, base, inputs.RESULTS))
+
+
 def _predictions(spark: SparkSession, base: str, scored: bool) -> DataFrame:
     """Current predictions as delivered, or with the matches that models here have scored."""
     return scored_predictions(spark, base) if scored else inputs.predictions(spark, base)
