@@ -19,6 +19,7 @@ from matchflow.operators import (cleaning, evaluation, head_to_head as h2h, hist
 from matchflow.operators import backtest, calibration, coverage, models, name_links, second_source, tuning
 from matchflow.operators import splits
 from matchflow.operators import squads as squad_ops
+from matchflow.operators import title_race as races
 from matchflow.plans import features, inputs, preprocess, training
 from matchflow.schemas import MATCH_KEY, MATCH_RECORDS
 from matchflow.session import kept_path, scratch_path
@@ -98,6 +99,7 @@ stat_histograms = _on_matches(profiling.stat_histograms, inputs.STATS)
 stat_density = _on_matches(profiling.stat_density, inputs.STATS)
 stat_correlations = _on_matches(profiling.stat_correlations, inputs.STATS)
 approx_stat_quartiles = _on_matches(profiling.approx_stat_quartiles, inputs.STATS)
+title_race = _on_matches(races.title_race, inputs.RESULTS)
 home_advantage = _on_matches(profiling.home_advantage, inputs.RESULTS)
 
 
