@@ -50,10 +50,12 @@ def link_players(matches: DataFrame, squads: DataFrame) -> DataFrame:
              .groupBy("team", "year", "squad_name").agg(F.max("market_value_eur").alias("market_value_eur")).checkpoint())
     asked, held = wanted.select("season", "team", "year", "player"), known.select("team", "year", "squad_name")
     place = ["team", "year", "letters"]
+    # A squad list has many times its size once its names are cut in parts, which Spark doesn't foresee: without the hints it would
+    # send all parts of all squads through the driver to every task.
     player, squad_name = F.col("player"), F.col("squad_name")
 
     def found(rank: Column, of_player: Column, of_squad: Column) -> DataFrame:
-        pairs = asked.withColumn("letters", F.explode(of_player)).join(held.withColumn("letters", F.explode(of_squad)), place)
+        pairs = asked.withColumn("letters", F.explode(of_player)).join(held.withColumn("letters", F.explode(of_squad)).hint("merge"), place)
         return pairs.select("season", "team", "player", "squad_name", rank.alias("rank")).where("rank >= 0")
 
     edits = F.levenshtein(player, squad_name, EDITS)
@@ -67,7 +69,7 @@ def link_players(matches: DataFrame, squads: DataFrame) -> DataFrame:
     method = F.when(F.col("best").isNull(), "none").when(F.col("best.many") > 1, "ambiguous").otherwise(F.array(*map(F.lit, _METHODS))[F.col("best.rank")])
     linked = wanted.join(best, ["season", "team", "player"], "left").select(
         "season", "team", "year", "player", "appearances", method.alias("method"), F.when(F.col("best.many") == 1, F.col("best.squad_name")).alias("squad_name"))
-    return linked.join(known, ["team", "year", "squad_name"], "left").select(
+    return linked.join(known.hint("merge"), ["team", "year", "squad_name"], "left").select(
         "season", "team", "player", "appearances", "method", "squad_name", "market_value_eur")
 
 

@@ -93,6 +93,15 @@ def test_links_by_hand(spark):
                      "ann lee": ("exact", "ann lee", 1.0), "xo": ("close", "bo", 3.0)}
 
 
+def test_parts_of_squad_names_are_not_broadcast(spark, capsys):
+    """All parts of all names are far more than the squad lists, so they may not be gathered in one place."""
+    matches = spark.sql("SELECT DATE'2020-01-01' match_date, 'T' home_team, 'U' away_team, '2019-2020' season, 'x: Jo Doe' home_lineup, '' away_lineup")
+    squads = spark.sql("SELECT 'T' team, 2019 season, 'Jo Doe' player_name, 5D market_value_eur, TIMESTAMP'2020-01-01' crawled_at")
+    name_links.link_players(matches, squads).explain()
+    of_squads = [line for line in capsys.readouterr().out.splitlines() if "Join [team#" in line]
+    assert len(of_squads) == 4 and not any("Broadcast" in line for line in of_squads)
+
+
 def _edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
