@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from matchflow.operators import coverage, odds
 from matchflow.plans.jobs import _slices
 from matchflow.sources import match_csv, squads
@@ -39,3 +43,33 @@ def test_scenarios_list_every_team_in_every_trial(spark):
     progress = odds.season_progress(slices)
     assert found.count() == 5 * progress.count()
     assert found.groupBy("trial").count().count() == 5
+
+
+def test_trials_are_arrays_until_they_are_listed(spark):
+    slices = _slices(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).checkpoint()
+    playing = odds.season_progress(slices).where("remaining > 0").count()
+    points = odds.final_points(slices, n_trials=25, trials_per_task=10)
+    assert points.count() == 3 * playing > 0
+    assert sorted(r.n for r in points.select(F.size("fp").alias("n")).distinct().collect()) == [5, 10]
+
+
+def test_draws_of_arrays_equal_those_of_rows(spark):
+    match = -1234567890123
+    rows = spark.range(50).select(F.col("id").cast("int").alias("trial"), F.lit(match).cast("long").alias("match"))
+    want = [r.u for r in rows.select("trial", odds.uniform_draw(7, "trial", "match").alias("u")).orderBy("trial").collect()]
+    assert np.array_equal(odds.hashed_draws(odds.trial_hashes(7, np.arange(50)), match), want)
+
+
+def test_title_odds_are_the_leaders_of_the_listed_trials(spark):
+    """Also where a finished team leads, and for any size of the blocks of trials."""
+    day, names = dt.date(2020, 1, 1), "league string, season string, prediction_model string, match_date date, home_team string, away_team string, "
+    rows = [("l", "s", "m", day, "A", "B", 1, 0, True, 0.5, 0.3, 0.2), ("l", "s", "m", day, "C", "D", None, None, False, 0.5, 0.3, 0.2),
+            ("l", "s", "m", day, "D", "E", None, None, False, 0.1, 0.6, 0.3)]
+    slices = spark.createDataFrame(rows, names + "home_score int, away_score int, is_played boolean, p_home double, p_draw double, p_away double")
+    trials: dict[int, dict[str, int]] = {}
+    for r in odds.season_scenarios(slices, 60).collect():
+        trials.setdefault(r.trial, {})[r.team] = r.final_points
+    want = {t: sum(points[t] == max(points.values()) for points in trials.values()) / 60 for t in "ABCDE"}
+    for block in (7, 60):
+        found = {r.team: r.championship_probability for r in odds.title_odds(slices, 60, trials_per_task=block).collect()}
+        assert found == pytest.approx(want) and 0 < want["A"] < 1
