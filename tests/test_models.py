@@ -135,3 +135,33 @@ def test_saved_models_are_found_again(spark, boosted):
     one = dict(list(fitted.items())[:1])
     models.save_models(spark, one, root)
     assert set(models.load_models(spark, root, models.ThreeClassBoosted.load)) == set(one)
+
+
+def _made_leagues(spark, leagues: int, each: int = 60):
+    """Made-up matches whose label follows from the first feature."""
+    rows = spark.range(leagues * each).select(
+        F.lit("2020-01-01").cast("date").alias("match_date"), F.col("id").cast("string").alias("home_team"), F.lit("Z").alias("away_team"),
+        F.lit("2019-2020").alias("season"), F.concat(F.lit("l"), F.col("id") % leagues).alias("league"),
+        (F.floor(F.col("id") / leagues) % 3).cast("double").alias("a"), F.rand(1).alias("b"),
+        F.when(F.floor(F.col("id") / leagues) % 5 == 0, "validation").otherwise("train").alias("split"))
+    return models.assemble(rows.withColumn("label", F.col("a").cast("int")), ["a", "b"])
+
+
+def test_usual_leagues_are_fitted_by_one_job(spark, monkeypatch):
+    monkeypatch.setattr(models, "fit_with_patience", None)
+    rows, leagues = _made_leagues(spark, 12), [f"l{i}" for i in range(12)]
+    fitted = models.fit_boosted_by_league(rows, leagues, _Same(lambda: models.BoostParams(learning_rate=0.3, max_rounds=20)))
+    assert sorted(fitted) == sorted(leagues)
+    scored = models.score_leagues(fitted, rows)
+    assert scored.count() == rows.count() and scored.where("predicted_result <> label").isEmpty()
+
+
+def test_large_leagues_are_spread_over_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 50)
+    rows = _made_leagues(spark, 1).unionByName(_made_leagues(spark, 1, 40).withColumn("league", F.lit("small"))).cache()
+    fitted = models.fit_boosted_by_league(rows, ["l0", "small"], _Same(lambda: models.BoostParams(learning_rate=0.3, max_rounds=5)))
+    assert (fitted["l0"].trees, fitted["small"].trees is None) == (None, False)
+    scored = models.score_leagues(fitted, rows)
+    assert scored.count() == 100 and scored.where("predicted_result <> label").isEmpty()
+    curve = models.learning_curves(fitted, rows).groupBy("league").count().collect()
+    assert {r["league"]: r["count"] for r in curve} == {k: sum(c.getNumTrees for c in m.models.values()) for k, m in fitted.items()}
