@@ -165,3 +165,14 @@ def test_large_leagues_are_spread_over_the_cluster(spark, monkeypatch):
     assert scored.count() == 100 and scored.where("predicted_result <> label").isEmpty()
     curve = models.learning_curves(fitted, rows).groupBy("league").count().collect()
     assert {r["league"]: r["count"] for r in curve} == {k: sum(c.getNumTrees for c in m.models.values()) for k, m in fitted.items()}
+
+
+def test_windows_are_built_once_for_all_leagues(model_inputs, monkeypatch):
+    built, sequences = [], training.ModelInputs.sequences
+    monkeypatch.setattr(training.ModelInputs, "sequences", lambda self, scalers=None: built.append(1) or sequences(self, scalers))
+    monkeypatch.setattr(model_inputs, "_windows", {})
+    fitted = training.fit_sequence(model_inputs, models.SequenceParams(hidden=(4,), max_iter=2))
+    assert training.sequence_probabilities(model_inputs, fitted).count() > 0 and len(built) == 1
+    league = next(iter(fitted.models))
+    files = model_inputs.windows(fitted.scalers).where(F.col("league") == league).select("team")
+    assert f"league={league}" in files.select(F.input_file_name()).first()[0]
