@@ -53,6 +53,15 @@ def test_trials_are_arrays_until_they_are_listed(spark):
     assert sorted(r.n for r in points.select(F.size("fp").alias("n")).distinct().collect()) == [5, 10]
 
 
+def test_a_slice_with_few_open_matches_is_one_group(spark):
+    day, names = dt.date(2020, 1, 1), "league string, season string, prediction_model string, match_date date, home_team string, away_team string, "
+    slices = spark.createDataFrame([("l", "s", "m", day, "A", "B", None, None, False, 0.5, 0.3, 0.2)],
+                                   names + "home_score int, away_score int, is_played boolean, p_home double, p_draw double, p_away double")
+    found = odds.final_points(slices, n_trials=100_000).collect()
+    assert [(r["first"], len(r.fp)) for r in found] == [(0, 100_000)] * 2
+    assert {home + away for home, away in zip(*(r.fp for r in found))} == {2, 3}
+
+
 def test_draws_of_arrays_equal_those_of_rows(spark):
     match = -1234567890123
     rows = spark.range(50).select(F.col("id").cast("int").alias("trial"), F.lit(match).cast("long").alias("match"))
